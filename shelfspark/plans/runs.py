@@ -8,7 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import anomalies, forecast, lines, sales
+from shelfspark.operators import anomalies, forecast, lines, messages, sales, stock
+from shelfspark.plans import jobs
+from shelfspark.session import scratch_path
+from shelfspark.sources import curate, feed
+from shelfspark.streaming import stock_table
 from shelfspark.plans import params as P
 from shelfspark.sources.store import load_store, read_table
 
@@ -83,10 +87,6 @@ def run_top_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products_by_day(load_store(spark, data_dir), P.RANGE_FIRST, P.RANGE_LAST, P.TOP_K)
 
 
-def run_sales_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_report_backfill(load_store(spark, data_dir), P.RANGE_FIRST, P.RANGE_LAST, P.AS_OF)
-
-
 # --- demand forecast --------------------------------------------------------------------------
 
 def run_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +175,121 @@ def run_anomaly_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_anomaly_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.detect_anomalies(load_store(spark, data_dir), P.AS_OF, None, P.Z_THRESHOLD, P.Z_THRESHOLD)
+
+
+# --- stock feed ---------------------------------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_responses")
+
+
+def run_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.product_feed(_feed(spark, data_dir))
+
+
+def run_feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_products(_feed(spark, data_dir))
+
+
+def run_feed_response_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_response_status(_feed(spark, data_dir))
+
+
+def run_missing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.missing_stock(_feed(spark, data_dir))
+
+
+def run_low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.low_stock(_feed(spark, data_dir), P.LOW_STOCK_THRESHOLD, P.AS_OF)
+
+
+def run_low_stock_by_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.low_stock_by_poll(_feed(spark, data_dir), P.LOW_STOCK_THRESHOLD)
+
+
+def run_feed_stock_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.feed_stock_latest(feed.feed_products(_feed(spark, data_dir)))
+
+
+def run_low_stock_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    alerts = stock.low_stock_alerts(_feed(spark, data_dir), P.LOW_STOCK_THRESHOLD, P.AS_OF, P.POLL_FROM, P.POLL_TO)
+    return messages.low_stock_messages(alerts)
+
+
+def run_low_stock_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = feed.feed_products(stock.in_range(_feed(spark, data_dir), P.POLL_FROM, P.POLL_TO))
+    return messages.low_stock_payload(stock.flag_low(records, P.LOW_STOCK_THRESHOLD, P.AS_OF), P.AS_OF)
+
+
+def run_sales_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.sales_digest(run_sales_summary(spark, data_dir))
+
+
+# --- jobs -------------------------------------------------------------------------------------------
+
+def _out(spark: SparkSession, job: str) -> str:
+    return scratch_path(spark, job)
+
+
+def run_daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = jobs.daily_sales_report(load_store(spark, data_dir), _out(spark, "sales_report"), P.AS_OF, P.REPORT_DATE)
+    return result.tables["summary"]
+
+
+def run_demand_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = load_store(spark, data_dir)
+    result = jobs.demand_forecast_report(store, _out(spark, "forecast"), P.AS_OF, P.LOOKBACK_DAYS, P.HORIZON,
+                                         P.WINDOW)
+    if "forecast" in result.tables:
+        return result.tables["forecast"]
+    return forecast.demand_forecast(store, P.AS_OF, P.LOOKBACK_DAYS, P.HORIZON, P.WINDOW)
+
+
+def _anomaly_job(spark: SparkSession, data_dir: str):
+    return jobs.anomaly_report(load_store(spark, data_dir), _out(spark, "anomaly_report"), P.AS_OF,
+                               P.LOOKBACK_DAYS, P.Z_THRESHOLD, P.Z_THRESHOLD)
+
+
+def run_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _anomaly_job(spark, data_dir).tables["anomalies"]
+
+
+def run_anomaly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _anomaly_job(spark, data_dir).tables
+    return tables.get("csv", tables["anomalies"].limit(0))
+
+
+def _low_stock_job(spark: SparkSession, data_dir: str):
+    return jobs.low_stock_job(_feed(spark, data_dir), _out(spark, "low_stock"), P.AS_OF, P.POLL_FROM, P.POLL_TO,
+                              P.LOW_STOCK_THRESHOLD)
+
+
+def run_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _low_stock_job(spark, data_dir).tables["alerts"]
+
+
+def run_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    low = _low_stock_job(spark, data_dir).tables
+    return jobs.run_counts(run_demand_forecast_report(spark, data_dir), low["records_fetched"], low["alerts"])
+
+
+def run_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.report_tables(load_store(spark, data_dir), _out(spark, "reports"), P.AS_OF, P.REPORT_DATE)
+
+
+def run_sales_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.sales_report_backfill(load_store(spark, data_dir), _out(spark, "backfill"), P.RANGE_FIRST,
+                                      P.RANGE_LAST, P.AS_OF, P.TOP_K)
+
+
+def run_store_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curate.store_tables_load(spark, data_dir, _out(spark, "curated"))
+
+
+def run_feed_stock_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every stored response into a current-stock table, then merge them again (a no-op)."""
+    table = stock_table.CurrentStockTable(_out(spark, "current_stock"))
+    records = feed.feed_products(_feed(spark, data_dir))
+    table.merge(records)
+    table.merge(records)
+    return table.read(spark)
