@@ -28,6 +28,9 @@ def parameters() -> dict[str, str]:
         "report_date": P.REPORT_DATE.isoformat(),
         "range_first": P.RANGE_FIRST.isoformat(),
         "range_last": P.RANGE_LAST.isoformat(),
+        "backtest_first": P.BACKTEST_FIRST.isoformat(),
+        "backtest_last": P.BACKTEST_LAST.isoformat(),
+        "lookback": str(P.LOOKBACK_DAYS),
         "k": str(P.TOP_K),
         "horizon": str(P.HORIZON),
         "window": str(P.WINDOW),

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import anomalies, forecast, lines, messages, sales, stock
+from shelfspark.operators import anomalies, approx, backtest, forecast, lines, messages, sales, stock
 from shelfspark.plans import jobs
 from shelfspark.session import scratch_path
 from shelfspark.sources import curate, feed
+from shelfspark.schemas import ORDER_ITEMS
+from shelfspark.streaming import daily_revenue as daily_revenue_stream
+from shelfspark.streaming import low_stock as low_stock_stream
 from shelfspark.streaming import stock_table
 from shelfspark.plans import params as P
 from shelfspark.sources.store import load_store, read_table
@@ -293,3 +296,35 @@ def run_feed_stock_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     table.merge(records)
     table.merge(records)
     return table.read(spark)
+
+
+# --- streaming ----------------------------------------------------------------------------------------
+
+def run_low_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return low_stock_stream.run_low_stock_stream(spark, data_dir, _out(spark, "low_stock_stream"),
+                                                 P.LOW_STOCK_THRESHOLD)
+
+
+def run_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, "daily_revenue_stream")
+    items = low_stock_stream.read_stream(spark, data_dir, ORDER_ITEMS, file_glob="order_items*.parquet")
+    store = load_store(spark, data_dir)
+    query = daily_revenue_stream.start_daily_revenue_stream(items, store.orders, store.products, out,
+                                                            f"{out}/_checkpoint", trigger={"availableNow": True})
+    query.awaitTermination()
+    return daily_revenue_stream.read_daily_revenue(spark, out)
+
+
+# --- history-wide figures ---------------------------------------------------------------------------
+
+def run_approx_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_orders(load_store(spark, data_dir))
+
+
+def run_approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_products(load_store(spark, data_dir))
+
+
+def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtest.forecast_backtest(load_store(spark, data_dir), P.BACKTEST_FIRST, P.BACKTEST_LAST,
+                                      P.LOOKBACK_DAYS, P.HORIZON, P.WINDOW)
