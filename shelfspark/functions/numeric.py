@@ -20,10 +20,21 @@ def fixed_text(col: Column | str, digits: int) -> Column:
 
 
 def round_half_even(col: Column | str, digits: int = 2) -> Column:
-    """Round a double to ``digits`` decimals as its exact binary value rounds, ties to even."""
+    """Round a double to ``digits`` decimals as its exact binary value rounds, ties to even.
+
+    Away from a half-way point, ``rint(x * 10**digits) / 10**digits`` already gives
+    that result (the scaled product is off by far less than the distance to the
+    boundary), so the exact but slower text path runs only for values within 1e-7
+    of a half-way point.
+    """
     c = F.col(col) if isinstance(col, str) else col
     c = c.cast("double")
-    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(fixed_text(c, digits).cast("double"))
+    scale = float(10 ** digits)
+    scaled = c * F.lit(scale)
+    near_tie = F.abs(scaled - F.floor(scaled) - F.lit(0.5)) < F.lit(1e-7)
+    return (F.when(c.isNull(), F.lit(None).cast("double"))
+            .when(near_tie, fixed_text(c, digits).cast("double"))
+            .otherwise(F.rint(scaled) / F.lit(scale)))
 
 
 def round_scaled_even(col: Column | str, digits: int = 2) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.numeric import round_half_even
 from shelfspark.functions.temporal import as_date, date_lit, ntz
-from shelfspark.operators.forecast import sma_value, trend_value
+from shelfspark.operators.forecast import sma_value, with_trend
 from shelfspark.operators.lines import items_with_orders, sale_date
 from shelfspark.sources.store import Store
 
@@ -66,9 +66,11 @@ def forecast_backtest(store: Store, first, last, lookback: int = 90, horizon: in
         *[F.sum(F.when(F.col("h") == h, F.col("y"))).alias(f"a{h}") for h in range(1, horizon + 1)])
 
     scored = moments.join(actual, ["origin_date", "product_id"], "left")
+    scored = scored.withColumn("_sma", round_half_even(sma_value(window), 2))
+    for h in range(1, horizon + 1):
+        scored = with_trend(scored, h, f"_lr{h}")
     acts = [F.coalesce(F.col(f"a{h}"), F.lit(0)) for h in range(1, horizon + 1)]
-    sma_r = round_half_even(sma_value(window), 2)
-    sma_err = sum(F.abs(sma_r - a) for a in acts) / F.lit(float(horizon))
-    lr_err = sum(F.abs(trend_value(h) - a) for h, a in zip(range(1, horizon + 1), acts)) / F.lit(float(horizon))
+    sma_err = sum(F.abs(F.col("_sma") - a) for a in acts) / F.lit(float(horizon))
+    lr_err = sum(F.abs(F.col(f"_lr{h}") - a) for h, a in zip(range(1, horizon + 1), acts)) / F.lit(float(horizon))
     return scored.select("origin_date", "product_id", sma_err.alias("sma_mae"), lr_err.alias("lr_mae"),
                          sum(acts).cast("long").alias("actual_units"))

@@ -124,22 +124,30 @@ def sma_value(window: int) -> Column:
     return F.col("tail").cast("double") / F.least(F.col("n"), F.lit(window)).cast("double")
 
 
-def trend_value(step: Column | int) -> Column:
-    """The least-squares line at ``x = n - 1 + step``, rounded half-even to 2 places, clipped at 0.
-
-    A one-day series repeats its single value, rounded and not clipped.
+def _trend_fit(step: Column | int) -> Column:
+    """The unrounded least-squares line at ``x = n - 1 + step`` (needs n >= 2)."""
+    h = (F.lit(step) if isinstance(step, int) else step).cast("long")
+    n, sy, sxy = F.col("n"), F.col("sy"), F.col("sxy")
+    # Exact in 64-bit integers (ANSI mode raises rather than wraps on overflow).
+    numerator = sy * (n * n - 1) + 3 * (2 * sxy - (n - 1) * sy) * (n - 1 + 2 * h)
+    denominator = n * (n * n - 1)
+    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+def with_trend(df: DataFrame, step: Column | int, name: str) -> DataFrame:
+    """Add column ``name``: the trend at ``step``, rounded half-even to 2 places and clipped at 0.
+
+    A one-day series repeats its single value, rounded and not clipped.  Each stage
+    is its own projection, so the generated code refers to the previous result
+    instead of repeating the whole arithmetic inside every branch.
     """
-    h = (F.lit(step) if isinstance(step, int) else step).cast("decimal(38,0)")
-    n = F.col("n").cast("decimal(38,0)")
-    sy = F.col("sy").cast("decimal(38,0)")
-    sxy = F.col("sxy").cast("decimal(38,0)")
-    one = F.lit(1).cast("decimal(38,0)")
-    numerator = sy * (n * n - one) + F.lit(3).cast("decimal(38,0)") * (
-        F.lit(2).cast("decimal(38,0)") * sxy - (n - one) * sy) * (n - one + F.lit(2).cast("decimal(38,0)") * h)
-    denominator = n * (n * n - one)
-    fitted = round_half_even(F.try_divide(numerator.cast("double"), denominator.cast("double")), 2)
-    clipped = F.when(fitted <= 0.0, F.lit(0.0)).otherwise(fitted)
-    return F.when(F.col("n") == 1, round_half_even(F.col("sy").cast("double"), 2)).otherwise(clipped)
+    fit, rounded = f"_{name}_fit", f"_{name}_rounded"
+    single = round_half_even(F.col("sy").cast("double"), 2)
+    return (df.withColumn(fit, _trend_fit(step))
+            .withColumn(rounded, round_half_even(F.col(fit), 2))
+            .withColumn(name, F.when(F.col("n") == 1, single)
+                        .when(F.col(rounded) <= 0.0, F.lit(0.0)).otherwise(F.col(rounded)))
+            .drop(fit, rounded))
 
 
 def _moments_for(store: Store, as_of, days, window: int, orders: DataFrame | None = None) -> DataFrame:
@@ -159,8 +167,8 @@ def trend_forecast(store: Store, as_of, days: int | None = 90, horizon: int = 7)
     _check_horizon(horizon)
     m = _moments_for(store, as_of, days, 7)
     steps = m.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    return steps.select("product_id", F.col("step").cast("int").alias("step"),
-                        trend_value(F.col("step")).alias("lr_forecast_units"))
+    return with_trend(steps, F.col("step"), "lr_forecast_units").select(
+        "product_id", F.col("step").cast("int").alias("step"), "lr_forecast_units")
 
 
 def _check_horizon(horizon: int) -> None:
@@ -172,15 +180,15 @@ def forecast_from_moments(moments: DataFrame, store: Store, as_of, horizon: int,
     """One row per product and step: both models and the recommendation."""
     _check_horizon(horizon)
     base = as_date(as_datetime(as_of))
-    steps = moments.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    sma = sma_value(window)
-    lr = trend_value(F.col("step"))
+    steps = moments.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
+                           sma_value(window).alias("sma"))
+    steps = with_trend(steps, F.col("step"), "lr_forecast_units")
     rows = steps.select(
         "product_id",
         F.date_add(F.lit(base.isoformat()).cast("date"), F.col("step")).alias("forecast_date"),
-        round_half_even(sma, 2).alias("sma_forecast_units"),
-        lr.alias("lr_forecast_units"),
-        F.greatest(sma, lr).alias("recommended_reorder"))
+        round_half_even(F.col("sma"), 2).alias("sma_forecast_units"),
+        "lr_forecast_units",
+        F.greatest(F.col("sma"), F.col("lr_forecast_units")).alias("recommended_reorder"))
     return attach_products(rows, store).select(
         "product_id", "product_name", "sku", "forecast_date", "sma_forecast_units", "lr_forecast_units",
         "recommended_reorder")
@@ -203,9 +211,15 @@ def forecast_pivot(store: Store, as_of, days: int | None = 90, horizon: int = 7,
     per-product moments: no second aggregation and no pivot shuffle.
     """
     _check_horizon(horizon)
-    m = _moments_for(store, as_of, days, window)
-    sma = sma_value(window)
-    cols = [F.greatest(sma, trend_value(h)).alias(f"day_{h}") for h in range(1, horizon + 1)]
+    return pivot_from_moments(_moments_for(store, as_of, days, window), store, horizon, window)
+
+
+def pivot_from_moments(moments: DataFrame, store: Store, horizon: int, window: int) -> DataFrame:
+    """day_1 .. day_<horizon> recommendations per product from its model terms."""
+    m = moments.withColumn("sma", sma_value(window))
+    for h in range(1, horizon + 1):
+        m = with_trend(m, h, f"_lr{h}")
+    cols = [F.greatest(F.col("sma"), F.col(f"_lr{h}")).alias(f"day_{h}") for h in range(1, horizon + 1)]
     return attach_products(m.select("product_id", *cols), store).select(
         "product_id", "product_name", "sku", *[f"day_{h}" for h in range(1, horizon + 1)])
 

@@ -59,11 +59,7 @@ def demand_forecast_report(store: Store, out_dir: str, as_of, days: int | None =
     lo, hi = forecast.calendar_bounds(daily)
     moments = forecast.series_moments(daily, lo, hi, window).checkpoint()
     long_form = forecast.forecast_from_moments(moments, store, as_of, horizon, window)
-    sma = forecast.sma_value(window)
-    pivot = forecast.attach_products(
-        moments.select("product_id", *[F.greatest(sma, forecast.trend_value(h)).alias(f"day_{h}")
-                                       for h in range(1, horizon + 1)]), store)
-    pivot = pivot.select("product_id", "product_name", "sku", *[f"day_{h}" for h in range(1, horizon + 1)])
+    pivot = forecast.pivot_from_moments(moments, store, horizon, window)
     day = as_date(as_datetime(as_of))
     tables = sinks.write_report(out_dir, "forecast", day, {
         "forecast": long_form,
