@@ -13,6 +13,7 @@ from shelfspark.plans import jobs
 from shelfspark.session import scratch_path
 from shelfspark.sources import curate, feed
 from shelfspark.schemas import ORDER_ITEMS
+from shelfspark.streaming import anomaly_alerts as anomaly_alert_stream
 from shelfspark.streaming import daily_revenue as daily_revenue_stream
 from shelfspark.streaming import low_stock as low_stock_stream
 from shelfspark.streaming import stock_table
@@ -328,3 +329,14 @@ def run_approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.forecast_backtest(load_store(spark, data_dir), P.BACKTEST_FIRST, P.BACKTEST_LAST,
                                       P.LOOKBACK_DAYS, P.HORIZON, P.WINDOW)
+
+
+def run_anomaly_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = _out(spark, "anomaly_alert_stream")
+    items = low_stock_stream.read_stream(spark, data_dir, ORDER_ITEMS, file_glob="order_items*.parquet")
+    store = load_store(spark, data_dir)
+    query = anomaly_alert_stream.start_anomaly_alert_stream(items, store.orders, store.products, out,
+                                                            f"{out}/_checkpoint", P.Z_THRESHOLD,
+                                                            trigger={"availableNow": True})
+    query.awaitTermination()
+    return anomaly_alert_stream.read_alerts(spark, out)
