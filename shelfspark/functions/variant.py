@@ -27,7 +27,11 @@ def is_json_null(value: Column) -> Column:
 
 def kind(value: Column) -> Column:
     """The JSON kind of a VARIANT: OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL."""
-    s = F.schema_of_variant(value)
+    return kind_of_schema(value, F.schema_of_variant(value))
+
+
+def kind_of_schema(value: Column, s: Column) -> Column:
+    """:func:`kind` from an already computed ``schema_of_variant`` column."""
     return (F.when(value.isNull(), F.lit(None))
             .when(s.startswith("OBJECT"), F.lit("OBJECT"))
             .when(s.startswith("ARRAY"), F.lit("ARRAY"))
