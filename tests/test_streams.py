@@ -12,7 +12,7 @@ from shelfspark.streaming.low_stock import read_stream
 
 
 def _copy_items(spark, data_dir, parts):
-    """Split the order lines into ``parts`` files arriving one after another."""
+    """Split the whole order-line table into ``parts`` files; every part is written, one after another."""
     src = tempfile.mkdtemp(prefix="items-src-", dir="/tmp")
     items = spark.read.schema(ORDER_ITEMS).parquet(os.path.join(data_dir, "order_items.parquet"))
     return src, [items.where(F.pmod(F.col("id"), F.lit(parts)) == i) for i in range(parts)]
