@@ -8,10 +8,11 @@ which hold only zeros vanish in Spark's shuffle compression.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -27,20 +28,28 @@ def schema(columns: dict[str, str]) -> str:
     return "bucket int, " + ", ".join(f"{name} binary" for name in columns)
 
 
+Settle = Callable[[list[np.ndarray]], tuple[np.ndarray, list[np.ndarray]]]
+
+
 class BucketWriter:
     """Collects records and cuts them into one row per bucket whenever ``limit`` records are held.
 
-    ``columns`` maps names to dtypes; a column named in ``rising`` is stored as
-    differences, which are small where records stay in document order.
+    ``columns`` maps names to dtypes; the first holds the hash that picks the bucket.
+    Columns named in ``rising`` are stored as differences, which are small where
+    records stay in document order.  ``settle`` looks at the held records first: it
+    returns a mask of those that others must still see, and finished records (all
+    columns but the hash), which travel in rows of their own, dealt over all buckets.
+    So a hash that very many records share reaches its bucket a few times per task.
     """
 
-    def __init__(self, columns: dict[str, str], buckets: int, rising: tuple[str, ...] = (), limit: int = 1 << 20):
-        self.columns, self.buckets, self.rising, self.limit = columns, buckets, rising, limit
+    def __init__(self, columns: dict[str, str], buckets: int, rising: tuple[str, ...], settle: Settle,
+                 limit: int = 1 << 20):
+        self.columns, self.buckets, self.rising, self.settle, self.limit = columns, buckets, rising, settle, limit
         self.held: list[list[np.ndarray]] = []
         self.n = 0
 
     def add(self, *arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Arrays in the order of ``columns``; the first holds the hash that picks the bucket."""
+        """Arrays in the order of ``columns``."""
         self.held.append([a.astype(t, copy=False) for a, t in zip(arrays, self.columns.values())])
         self.n += len(arrays[0])
         if self.n >= self.limit:
@@ -51,23 +60,47 @@ class BucketWriter:
             return
         columns = [np.concatenate(parts) for parts in zip(*self.held)]
         self.held, self.n = [], 0
+        keep, finished = self.settle(columns)
+        if len(finished[0]):
+            yield self._rows([int(finished[0][0]) % self.buckets], [None, *([c] for c in finished)])
+        columns = [c[keep] for c in columns]
         bucket = ((columns[0] >> np.uint64(40)) % np.uint64(self.buckets)).astype(np.uint16)
         order = np.argsort(bucket, kind="stable")
-        columns = [c[order] for c in columns]
-        edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-        cells: dict[str, list] = {"bucket": [int(bucket[order[a]]) for a in edges[:-1]]}
-        for name, values in zip(self.columns, columns):
-            cells[name] = [pack(np.diff(values[a:b], prepend=values.dtype.type(0)) if name in self.rising else values[a:b])
-                           for a, b in zip(edges[:-1], edges[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(cells["bucket"], pa.int32()), *(pa.array(cells[n], pa.binary()) for n in self.columns)],
-            names=["bucket", *self.columns])
-
-
-def read_bucket(table: pa.Table, columns: dict[str, str], rising: tuple[str, ...] = ()) -> list[np.ndarray]:
-    """All records of one bucket, in the order of ``columns``."""
-    out = []
-    for name, dtype in columns.items():
-        parts = [unpack(cell.as_py(), dtype) for cell in table.column(name)]
-        out.append(np.concatenate([np.cumsum(p, dtype=p.dtype) if name in rising else p for p in parts]))
-    return out
+        edges = np.flatnonzero(np.diff(bucket[order].astype(np.int32), prepend=-1, append=-1))
+        if len(edges) > 1:
+            yield self._rows(bucket[order][edges[:-1]].tolist(), [np.split(c[order], edges[1:-1]) for c in columns])
+
+    def _rows(self, buckets: list[int], parts: list) -> pa.RecordBatch:
+        cells = [pa.array(buckets, pa.int32())]
+        for name, values in zip(self.columns, parts):
+            cells.append(pa.nulls(len(buckets), pa.binary()) if values is None else pa.array(
+                [pack(np.diff(v, prepend=v.dtype.type(0)) if name in self.rising else v) for v in values], pa.binary()))
+        return pa.RecordBatch.from_arrays(cells, names=["bucket", *self.columns])
+
+
+def read_bucket(table: pa.Table, columns: dict[str, str], rising: tuple[str, ...]) -> tuple[list, list]:
+    """The records of one bucket in the order of ``columns``, and the finished records (without the hash)."""
+    names = list(columns)
+    done = table.column(names[0]).is_null()
+
+    def read(rows: pa.Table, wanted: list[str]) -> list[np.ndarray]:
+        out = []
+        for name in wanted:
+            parts = [unpack(cell.as_py(), columns[name]) for cell in rows.column(name)]
+            parts = [np.cumsum(p, dtype=p.dtype) if name in rising else p for p in parts]
+            out.append(np.concatenate(parts) if parts else np.zeros(0, columns[name]))
+        return out
+
+    return read(table.filter(pc.invert(done)), names), read(table.filter(done), names[1:])
+
+
+def groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order that brings equal keys together, the start of each group in it, and the group sizes."""
+    order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
+    change = np.zeros(len(order), bool)
+    change[:1] = True
+    for key in keys:
+        inner = key[order]
+        change[1:] |= inner[1:] != inner[:-1]
+    first = np.flatnonzero(change)
+    return order, first, np.diff(first, append=len(order))
