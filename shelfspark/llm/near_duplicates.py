@@ -10,7 +10,8 @@ the smallest doc_id reachable over links as its component.
 2. Documents with equal sets are one *text class*, named by its smallest doc_id, so
    groups of exact copies are settled by a grouped minimum.
 3. The signature is cut into bands.  Classes that share a band are compared with the
-   smallest class there, on their full sets.
+   smallest class there, on their full sets, unless sketches of longer signatures
+   already lie too far apart.
 4. Links are joined into components.  Where a band still holds several components,
    its members are compared across them, so that no link is lost; within a
    component nothing more needs to be compared, so no group is expanded into pairs.
@@ -38,6 +39,10 @@ SIMILARITY_PERCENT = 75
 #: At a similarity of 0.75, 32 bands of 4 slots miss a pair with a probability of 5e-6.
 SLOTS, BANDS = 128, 32
 
+#: Sketches hold two bits of each of 1024 slots.  At a similarity of 0.75 two of them differ in
+#: 256 bits on average, with a deviation of 18, and in more than 345 for one pair in two million.
+SKETCH_SLOTS, SKETCH_BITS_APART = 1024, 345
+
 _RANK_BITS = np.uint64(40)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -45,8 +50,19 @@ _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 def superminhash(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
     """One row of ``slots`` values per set of 64-bit hashes; an empty set keeps the largest value everywhere."""
     signature = np.full((len(sets), slots), _EMPTY, np.uint64)
+    size = np.cumsum([len(s) for s in sets])
+    at = 0
+    while at < len(sets):  # in runs of sets that bound the memory for permutations
+        to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + (1 << 25) // slots, side="right")))
+        _fill(signature[at:to], sets[at:to])
+        at = to
+    return signature
+
+
+def _fill(signature: np.ndarray, sets: list[np.ndarray]) -> None:
+    slots = signature.shape[1]
     flat = signature.reshape(-1)
-    element = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    element = np.concatenate(sets)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     order = None  # per element, the part of its permutation that is not yet used up
     for j in range(slots):
@@ -70,7 +86,6 @@ def superminhash(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
             order[np.arange(len(element)), pick] = 0
         elif not keep.all():
             element, row, order = element[keep], row[keep], order[keep]
-    return signature
 
 
 def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
@@ -82,6 +97,12 @@ def band_keys(signature: np.ndarray, bands: int = BANDS) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """The lowest two bits of all slots, as rows of 64-bit integers."""
+    low = np.stack((signature & np.uint64(1), signature >> np.uint64(1) & np.uint64(1)), axis=2)
+    return np.packbits(low.reshape(len(signature), -1).astype(bool), axis=1).view(np.int64)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in chunks(batch.column("text")):
@@ -96,6 +117,16 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "n_shingles", "print_a", "print_b", "bands"])
 
 
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in chunks(batch.column("text")):
+            bits = sketches(superminhash(shingle_sets(words(chunk, lower=True), SHINGLE_WORDS), SKETCH_SLOTS))
+            rows = batch.slice(chunk.first, len(bits))
+            places = np.arange(len(bits) + 1, dtype=np.int32) * bits.shape[1]
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(places, bits.reshape(-1))],
+                                             names=["doc_id", "text", "sketch"])
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose full shingle sets are similar enough."""
     for batch in batches:
@@ -110,16 +141,20 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) that hold on full sets; only texts that occur in a pair are moved."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = staged(texts.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate_texts")
-    a = needed.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = needed.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+def _links(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs (a, b) that hold on full sets."""
+    a = candidates.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    b = candidates.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return staged(pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
                   .mapInArrow(_confirmed, "a long, b long"), "similar_pairs")
 
 
+def _alike(x: str, y: str) -> str:
+    """SQL condition that two sketches are close enough for their sets to be similar."""
+    apart = " + ".join(f"bit_count({x}[{i}] ^ {y}[{i}])" for i in range(2 * SKETCH_SLOTS // 64))
+    return f"{apart} <= {SKETCH_BITS_APART}"
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept (see the module's text)."""
     texts = doc_texts(documents)
@@ -132,25 +167,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last")
     shared = staged(bands.join(shared.select("band", "b"), "band").select("band", F.col("doc_id").alias("a"), "b"),
                     "shared_bands")
-    hubs = shared.where("a <> b").select("a", "b").distinct()
-    links = _links(hubs, texts)
+    candidates = staged(texts.join(shared.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
+                        .mapInArrow(_sketched, "doc_id long, text string, sketch array<long>"), "candidates")
+    sketch = candidates.select("doc_id", "sketch")
+    hubs = staged(shared.where("a <> b").select("a", "b").distinct()
+                  .join(sketch.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x")), "a")
+                  .join(sketch.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y")), "b")
+                  .where(_alike("x", "y")).select("a", "b"), "pairs_with_smallest")
+    links = _links(hubs, candidates)
     found = connected_components(links)
 
     # Bands that still hold several components: compare their members across components.
     labelled = shared.join(found, shared.a == found.node, "left").select(
-        "band", "a", "b", F.coalesce("component", "a").alias("component"))
+        "band", "a", F.coalesce("component", "a").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    mixed = staged(labelled.join(mixed.select("band"), "band"), "mixed_bands")
-    left = mixed.select("band", F.col("a").alias("p"), "component")
-    right = mixed.select("band", F.col("a").alias("q"), F.col("component").alias("other"))
-    across = (left.join(right, "band").where("p > q and component <> other")
-              .select(F.col("p").alias("a"), F.col("q").alias("b")).distinct().join(hubs, ["a", "b"], "left_anti"))
-    across = staged(across, "pairs_across")
+    mixed = staged(labelled.join(mixed.select("band"), "band")
+                   .join(sketch.withColumnRenamed("doc_id", "a"), "a"), "mixed_bands")
+    other = mixed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("a", "component", "sketch")))
+    across = mixed.join(other, "band").where(
+        f"a > other_a and component <> other_component and {_alike('sketch', 'other_sketch')}")
+    across = staged(across.select("a", F.col("other_a").alias("b")).distinct().join(hubs, ["a", "b"], "left_anti"),
+                    "pairs_across")
     if not across.isEmpty():
-        found = connected_components(links.union(_links(across, texts)))
+        found = connected_components(links.union(_links(across, candidates)))
 
     named = classes.join(found, classes.class_id == found.node, "left").select(
         "n_shingles", "print_a", "print_b", F.coalesce("component", "class_id").alias("component"))
-    out = profiles.drop("bands").join(named, ["n_shingles", "print_a", "print_b"], "left")
+    out = profiles.drop("bands", "sketch").join(named, ["n_shingles", "print_a", "print_b"], "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
