@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.benchmark_leaks import benchmark_leaks
 from shelfspark.llm.near_duplicates import near_duplicates
+from shelfspark.llm.quality_rules import judged
+from shelfspark.llm.repeated_bytes import cut_repeated_bytes
 from shelfspark.llm.repeated_windows import cut_repeated_windows
+from shelfspark.llm.source_mix import mix_sources
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +26,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from every document because their passage stands in an earlier one, with a digest of the rest."""
     cut = cut_repeated_windows(_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from every document because their string occurred earlier, with a digest of the rest."""
+    cut = cut_repeated_bytes(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, one row per document and item."""
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return judged(_table(spark, data_dir, "documents")).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the weighted mix takes from every document."""
+    return mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
