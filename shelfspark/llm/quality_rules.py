@@ -89,4 +89,7 @@ def verdict(rules=RULES) -> Column:
 def judged(documents: DataFrame, rules=RULES) -> DataFrame:
     """:func:`measures` with ``base_failed`` and ``kept``."""
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measures(documents).withColumns({"base_failed": failed, "kept": ~failed & verdict(rules)})
+    found = measures(documents).withColumns({"base_failed": failed, "kept": ~failed & verdict(rules)})
+    # A filter on the verdict must not move below the steps above: it would work out the sorted
+    # runs again for each of their elements.  Filters stay above an explode.
+    return found.select("row", F.explode(F.array(F.struct(*found.columns[1:]))).alias("found")).select("row", "found.*")

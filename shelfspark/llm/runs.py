@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.benchmark_leaks import benchmark_leaks
+from shelfspark.llm.chat_examples import chat_examples, read_examples
 from shelfspark.llm.near_duplicates import near_duplicates
+from shelfspark.llm.quality_model import fit, quality_scores
 from shelfspark.llm.quality_rules import judged
 from shelfspark.llm.repeated_bytes import cut_repeated_bytes
 from shelfspark.llm.repeated_windows import cut_repeated_windows
 from shelfspark.llm.source_mix import mix_sources
+from shelfspark.llm.staging import staged
+from shelfspark.llm.token_counts import token_counts
+from shelfspark.llm.token_files import read_token_files, write_token_files
+
+#: Documents of more tokens than this do not fit into one training sequence.
+CONTEXT_TOKENS = 2048
+#: The id that ends every document in the token files.
+END_ID = 2
+#: Documents that score at least this much count as good.
+GOOD_SCORE = 0.7
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +68,39 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the weighted mix takes from every document."""
     return mix_sources(_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones; the rest is held out."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit(documents, _table(spark, data_dir, "labels").where(~held_out))
+    return quality_scores(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds one training sequence."""
+    return token_counts(_table(spark, data_dir, "documents"), tokenizer_path()).withColumn(
+        "over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def packed_tokens(documents: DataFrame) -> DataFrame:
+    """Write token files of ``documents``, and describe every document's ids as read back from them."""
+    files = write_token_files(documents, tokenizer_path(), END_ID)
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the corpus's token files."""
+    return packed_tokens(_table(spark, data_dir, "documents"))
+
+
+def chat_digest(conversations: DataFrame) -> DataFrame:
+    """Write all training examples of ``conversations``, and digest what is read back from them."""
+    found = read_examples(staged(chat_examples(conversations), "chat_examples"))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    loss = F.array_join("replies", "")
+    return found.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars")

@@ -36,4 +36,5 @@ def test_plain_text_is_kept_and_noise_is_not(make_documents):
     rows = [(1, " ".join(plain)), (2, " ".join(plain).upper()), (3, " ".join(plain).replace(" ", "## ")), (4, "\n".join(plain[:15] * 3))]
     assert {r[0]: r[1] for r in judged(make_documents(rows)).select("row.doc_id", "kept").collect()} == {
         1: True, 2: False, 3: False, 4: False}
+    assert [r[0] for r in judged(make_documents(rows)).where("kept").select("row.*").collect()] == [1]
     assert judged(make_documents([])).count() == 0
