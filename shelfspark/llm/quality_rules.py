@@ -34,9 +34,9 @@ RULES = (
 )
 
 
-def _removed(text: Column, characters: str) -> Column:
-    """How many of ``characters`` stand in ``text``."""
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+def _count(text: Column, characters: str) -> Column:
+    """How many characters of a regular expression's class stand in ``text``."""
+    return (F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))).cast("long")
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -56,21 +56,21 @@ def measures(documents: DataFrame) -> DataFrame:
     runs = counted.withColumn("runs", F.expr("""sort_array(transform(
         if(n_words < 3, array(), sequence(0, cast(n_words as int) - 3)),
         i -> (xxhash64(words[i], words[i + 1], words[i + 2]) & -places) | i))"""))
-    again = runs.withColumn("again", F.expr("""sort_array(transform(filter(runs, (x, i) ->
-        (i > 0 and (runs[greatest(i - 1, 0)] & -places) = (x & -places))
-        or (i < size(runs) - 1 and (runs[least(i + 1, size(runs) - 1)] & -places) = (x & -places))),
-        x -> x & (places - 1)))"""))
+    pairs = runs.withColumn("pairs", F.expr("""filter(
+        if(size(runs) < 2, array(), sequence(1, size(runs) - 1)), i -> ((runs[i] ^ runs[i - 1]) & -places) = 0)"""))
+    again = pairs.withColumn("again", F.expr("""sort_array(flatten(transform(pairs,
+        i -> array(runs[i - 1] & (places - 1), runs[i] & (places - 1)))))"""))
     n_words = F.col("n_words")
-    letters = _removed(F.col("t"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    word_chars = F.length(F.translate("t", SPACES, "")).cast("long")
+    word_chars = F.length(F.array_join("words", "")).cast("long")
+    n_symbols = _count(F.col("t"), SYMBOLS)
     return again.select(
-        "row", "n_words", word_chars.alias("word_chars"), _removed(F.col("t"), SYMBOLS).alias("n_symbols"),
+        "row", "n_words", word_chars.alias("word_chars"), n_symbols.alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""aggregate(transform(again, (x, i) -> if(i < size(again) - 1,
             least(3L, again[least(i + 1, size(again) - 1)] - x), 3L)), 0L, (a, b) -> a + b)""").alias("n_repeat_words"),
         _ratio(word_chars, n_words).alias("word_length"),
-        _ratio(_removed(F.col("t"), SYMBOLS), n_words).alias("symbols_per_word"),
-        _ratio(letters, word_chars).alias("upper_case_share"),
+        _ratio(n_symbols, n_words).alias("symbols_per_word"),
+        _ratio(_count(F.col("t"), "A-Z"), word_chars).alias("upper_case_share"),
         _ratio(F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))), n_words).alias("stop_word_share"),
         _ratio(F.size("lines") - F.size(F.array_distinct("lines")), F.size("lines")).alias("repeated_line_share"))
 
