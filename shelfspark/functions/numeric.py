@@ -53,8 +53,8 @@ def money(col: Column | str) -> Column:
     return (F.col(col) if isinstance(col, str) else col).cast("double")
 
 
-# Money is summed exactly as whole micro-units (1e-6 of the currency unit): every
-# price in the store has at most a few decimals, so a line's value is an integer
+# Money is summed exactly as whole micro-units (1e-6 of the currency unit): nearly every
+# price in the store has at most six decimals, so a line's value is an integer
 # number of micro-units and any sum of lines is exact, whatever the order or the
 # partitioning of the rows.  Converting back divides once, in double arithmetic.
 MICROS = 1_000_000
@@ -67,10 +67,18 @@ def line_micros(quantity: Column | str = "quantity", unit_price: Column | str =
     return F.round(p.cast("double") * F.lit(float(MICROS))).cast("long") * q.cast("long")
 
 
-def from_micros(total: Column | str) -> Column:
-    """A sum of micro-units as a money double."""
+def line_rest(quantity: Column | str = "quantity", unit_price: Column | str = "unit_price") -> Column:
+    """What :func:`line_micros` leaves out: exactly 0.0 for prices of up to six decimals."""
+    q = F.col(quantity) if isinstance(quantity, str) else quantity
+    p = (F.col(unit_price) if isinstance(unit_price, str) else unit_price).cast("double")
+    return (p - F.round(p * F.lit(float(MICROS))) / F.lit(float(MICROS))) * q.cast("double")
+
+
+def from_micros(total: Column | str, rest: Column | str | None = None) -> Column:
+    """A sum of micro-units, and of the lines' rests, as a money double."""
     t = F.col(total) if isinstance(total, str) else total
-    return t.cast("double") / F.lit(float(MICROS))
+    amount = t.cast("double") / F.lit(float(MICROS))
+    return amount if rest is None else amount + (F.col(rest) if isinstance(rest, str) else rest)
 
 
 def exact_moments(n: Column, s1: Column, s2: Column, scale: float = 1.0) -> tuple[Column, Column]:

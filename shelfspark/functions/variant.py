@@ -47,8 +47,8 @@ def whole_number(value: Column, target: str) -> Column:
 
     7 and 7.0 both give 7; strings such as '7', fractions and booleans give NULL.
     """
-    as_dec = F.try_variant_get(value, "$", "decimal(38,10)")
-    whole = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
+    written, as_double = F.try_variant_get(value, "$", "string"), F.try_variant_get(value, "$", "double")
+    whole = written.rlike(r"^-?[0-9]+(\.0+)?$") | (written.contains("E") & (as_double == F.floor(as_double)))
     return F.when((kind(value) == "NUMBER") & whole, F.try_variant_get(value, "$", target))
 
 

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.numeric import MICROS, exact_moments, from_micros, line_micros
+from shelfspark.functions.numeric import MICROS, exact_moments, from_micros, line_micros, line_rest
 from shelfspark.functions.temporal import iso_micros
 from shelfspark.functions.text import pad_right, python_str, quantity_detail, revenue_detail, stock_detail
 from shelfspark.operators.lines import attach_products, items_with_orders, lookback_filter, sale_date
@@ -88,8 +88,8 @@ def daily_revenue_by_id(store: Store, as_of, days: int | None = 90) -> DataFrame
     """product_id, sale_date, daily_revenue (unrounded) for days with sales; catalog products only."""
     lines = recent_lines_by_id(store, as_of, days)
     per_day = lines.groupBy("product_id", sale_date().alias("sale_date")).agg(
-        F.sum(line_micros()).alias("revenue_micros"))
-    return _known(per_day, store).withColumn("daily_revenue", from_micros("revenue_micros"))
+        F.sum(line_micros()).alias("revenue_micros"), F.sum(line_rest()).alias("rest"))
+    return _known(per_day, store).withColumn("daily_revenue", from_micros("revenue_micros", "rest")).drop("rest")
 
 
 def daily_revenue(store: Store, as_of, days: int | None = 90) -> DataFrame:

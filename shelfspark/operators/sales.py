@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.numeric import from_micros, line_micros, round_half_even, round_scaled_even
+from shelfspark.functions.numeric import from_micros, line_micros, line_rest, round_half_even, round_scaled_even
 from shelfspark.functions.temporal import as_date, date_lit, ntz
 from shelfspark.operators.lines import attach_products, day_filter, items_with_orders, sale_date, with_known_product
 from shelfspark.sources.store import Store
@@ -23,8 +23,9 @@ def kpis_of(lines: DataFrame) -> DataFrame:
 
     An empty input still gives one row: 0.0 and 0.
     """
-    agg = lines.agg(F.sum(line_micros()).alias("revenue"), F.count_distinct("order_id").alias("orders"))
-    return agg.select(round_half_even(F.coalesce(from_micros("revenue"), F.lit(0.0)), 2).alias("total_revenue"),
+    agg = lines.agg(F.sum(line_micros()).alias("revenue"), F.sum(line_rest()).alias("rest"),
+                    F.count_distinct("order_id").alias("orders"))
+    return agg.select(round_half_even(F.coalesce(from_micros("revenue", "rest"), F.lit(0.0)), 2).alias("total_revenue"),
                       F.col("orders").cast("long").alias("total_orders"))
 
 
@@ -49,8 +50,8 @@ def product_totals(lines: DataFrame, store: Store, keys: tuple[str, ...] = ()) -
     """Units and unrounded revenue per product (and ``keys``), catalog columns attached after."""
     agg = (lines.groupBy(*keys, "product_id")
            .agg(F.sum("quantity").cast("long").alias("units_sold"),
-                F.sum(line_micros()).alias("revenue_micros"))
-           .withColumn("revenue", from_micros("revenue_micros")))
+                F.sum(line_micros()).alias("revenue_micros"), F.sum(line_rest()).alias("rest"))
+           .withColumn("revenue", from_micros("revenue_micros", "rest")))
     return attach_products(agg, store).select(*keys, "product_id", "product_name", "sku", "units_sold", "revenue")
 
 
@@ -113,8 +114,8 @@ def sales_report_backfill(store: Store, first: dt.date | str, last: dt.date | st
     """
     lines = with_known_product(items_with_orders(store, _range_orders(store, first, last)), store)
     per_order = (lines.groupBy("order_id", sale_date().alias("report_date"))
-                 .agg(F.sum(line_micros()).alias("revenue")))
-    per_day = per_order.groupBy("report_date").agg(from_micros(F.sum("revenue")).alias("revenue"),
+                 .agg(F.sum(line_micros()).alias("revenue"), F.sum(line_rest()).alias("rest")))
+    per_day = per_order.groupBy("report_date").agg(from_micros(F.sum("revenue"), F.sum("rest")).alias("revenue"),
                                                   F.count("*").alias("orders"))
     spark = store.orders.sparkSession
     calendar = spark.range(1).select(

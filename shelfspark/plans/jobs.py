@@ -91,14 +91,18 @@ def anomaly_report(store: Store, out_dir: str, as_of, days: int | None = 90, qua
 
 
 def low_stock_job(feed: DataFrame, out_dir: str, as_of, poll_from, poll_to, threshold: int = 10) -> JobResult:
-    """Alerts, rejects, warning lines and chat payloads of the responses fetched in [poll_from, poll_to)."""
+    """Alerts, rejects, warning lines and chat payloads of the responses fetched in [poll_from, poll_to).
+
+    Every poll has a folder of its own, named for its start, which a rerun replaces.
+    """
     polled = stock.in_range(feed, poll_from, poll_to)
     records = feed_source.feed_products(polled)
     flagged = stock.flag_low(records, threshold, as_of)
     rejects = records.where(F.col("stock_issue").isNotNull()).select(
         "response_id", "fetched_at", "position", "id", "name", "sku", F.col("stock_issue").alias("reason"))
-    day = as_date(as_datetime(as_of))
-    written = sinks.write_report(out_dir, "low_stock", day, {
+    start = as_datetime(poll_from)
+    report, day = f"low_stock_{start.strftime('%H%M%S')}", as_date(start)
+    written = sinks.write_report(out_dir, report, day, {
         "alerts_with_position": flagged.select(*stock.ALERT_COLUMNS, "position"),
         "rejects": rejects,
     })
@@ -110,7 +114,7 @@ def low_stock_job(feed: DataFrame, out_dir: str, as_of, poll_from, poll_to, thre
         "payload": messages.low_stock_payload(alerts, as_of),
         "records_fetched": feed_source.product_feed(polled),
     }
-    return JobResult(sinks.report_folder(out_dir, "low_stock", day), tables)
+    return JobResult(sinks.report_folder(out_dir, report, day), tables)
 
 
 def run_counts(forecast_rows: DataFrame, records_fetched: DataFrame, alerts: DataFrame) -> DataFrame:

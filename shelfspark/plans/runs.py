@@ -18,7 +18,7 @@ from shelfspark.streaming import daily_revenue as daily_revenue_stream
 from shelfspark.streaming import low_stock as low_stock_stream
 from shelfspark.streaming import stock_table
 from shelfspark.plans import params as P
-from shelfspark.sources.store import load_store, read_table
+from shelfspark.sources.store import load_store, read_table, table_path
 
 
 # --- order lines and their filters -------------------------------------------------------
@@ -308,7 +308,7 @@ def run_low_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, "daily_revenue_stream")
-    items = low_stock_stream.read_stream(spark, data_dir, ORDER_ITEMS, file_glob="order_items*.parquet")
+    items = low_stock_stream.read_stream(spark, table_path(data_dir, "order_items"), ORDER_ITEMS)
     store = load_store(spark, data_dir)
     query = daily_revenue_stream.start_daily_revenue_stream(items, store.orders, store.products, out,
                                                             f"{out}/_checkpoint", trigger={"availableNow": True})
@@ -333,7 +333,7 @@ def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_anomaly_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, "anomaly_alert_stream")
-    items = low_stock_stream.read_stream(spark, data_dir, ORDER_ITEMS, file_glob="order_items*.parquet")
+    items = low_stock_stream.read_stream(spark, table_path(data_dir, "order_items"), ORDER_ITEMS)
     store = load_store(spark, data_dir)
     query = anomaly_alert_stream.start_anomaly_alert_stream(items, store.orders, store.products, out,
                                                             f"{out}/_checkpoint", P.Z_THRESHOLD,

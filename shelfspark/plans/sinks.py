@@ -68,6 +68,7 @@ def write_single_csv(df: DataFrame, folder: str, filename: str) -> str:
 
 def read_anomaly_csv(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(ANOMALY_COLUMNS)
-    for k, v in CSV_OPTIONS.items():
+    # A quoted empty field is an empty text; an unquoted one is null, read by way of a mark no text holds.
+    for k, v in (CSV_OPTIONS | {"nullValue": "\x00", "emptyValue": "", "multiLine": "true"}).items():
         reader = reader.option(k, v)
     return reader.csv(path)

@@ -16,20 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.operators.stock import ALERT_COLUMNS, flag_low
 from shelfspark.schemas import FEED_RESPONSES
 from shelfspark.sources.feed import feed_products
+from shelfspark.sources.store import table_path
 from shelfspark.streaming.sinks import read_batches, write_batch
 
 REJECT_COLUMNS = ["response_id", "fetched_at", "position", "id", "name", "sku", "reason"]
 
 
-def read_stream(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``source_dir`` (optionally only files matching ``file_glob``)."""
+def read_stream(spark: SparkSession, table: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the Parquet files of ``table``, which is a folder or a single file.
+
+    Spark streams a single file only by a pattern, so the last character is written as one.
+    """
+    table = table.rstrip("/")
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def start_low_stock_stream(responses: DataFrame, out_dir: str, checkpoint: str, threshold: int = 10,
@@ -59,7 +61,7 @@ def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_low_stock_stream(spark: SparkSession, data_dir: str, out_dir: str, threshold: int = 10) -> DataFrame:
     """Process every stored response available now, then return all alerts written so far."""
-    stream = read_stream(spark, data_dir, FEED_RESPONSES, file_glob="feed_responses*.parquet")
+    stream = read_stream(spark, table_path(data_dir, "feed_responses"), FEED_RESPONSES)
     query = start_low_stock_stream(stream, out_dir, f"{out_dir.rstrip('/')}/_checkpoint", threshold,
                                    trigger={"availableNow": True})
     query.awaitTermination()

@@ -45,11 +45,11 @@ def test_price_spike_without_quantity_anomaly(spark):
 
 def test_negative_stock(spark):
     products = spark.createDataFrame([(i, f"P{i}", f"S{i}", s, 1.0, None) for i, s in
-                                      [(1, 50), (2, -5), (3, 0), (4, -1), (5, None)]], PRODUCTS)
+                                      [(31, None), (32, -48), (33, 206), (36, -3), (38, 0), (41, 9)]], PRODUCTS)
     store = Store(products, products.limit(0), products.limit(0))
     rows = anomalies.negative_stock(store, AS_OF).collect()
-    assert sorted(r.product_id for r in rows) == [2, 4]
-    assert {r.detail for r in rows} == {"stock=-5 (must be ≥ 0)", "stock=-1 (must be ≥ 0)"}
+    assert sorted(r.product_id for r in rows) == [32, 36]
+    assert {r.detail for r in rows} == {"stock=-48 (must be ≥ 0)", "stock=-3 (must be ≥ 0)"}
     assert rows[0].detected_at == "2024-03-02T00:00:00.000000"
 
 

@@ -10,17 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators import messages, stock
+from shelfspark.plans import jobs
 from shelfspark.sources import feed
 from shelfspark.streaming import low_stock as low_stock_stream
 from shelfspark.streaming.stock_table import CurrentStockTable
 from tests.builders import feed_from_bodies
 
 MAIN = json.dumps([{"id": i, "name": f"Item {i}", "sku": f"SK-{i}", "stockQuantity": q}
-                   for i, q in zip(range(1, 6), (3, 15, 0, 9, 50))])
+                   for i, q in ((21, 7), (34, 10), (40, -2), (52, 640), (67, 1), (88, 11), (95, 28))])
 AS_OF = dt.datetime(2025, 2, 1)
 
 
-@pytest.mark.parametrize("threshold,ids", [(10, [1, 3, 4]), (2, [3]), (0, [])])
+@pytest.mark.parametrize("threshold,ids", [(10, [21, 40, 67]), (1, [40]), (-2, [])])
 def test_main_fixture(spark, threshold, ids):
     alerts = stock.low_stock(feed_from_bodies(spark, [MAIN]), threshold, AS_OF).collect()
     assert sorted(r.id for r in alerts) == ids
@@ -55,6 +56,36 @@ def test_bad_documents_give_no_rows(spark):
     assert feed.feed_response_status(http).first().outcome == "http_error"
 
 
+@pytest.mark.parametrize("body,outcome", [
+    ('[{"id": 1}]\n', "ok"), ('\n {"data": [1]}\t', "ok"), ("[1]]", "invalid_json"), ("[1] x]", "invalid_json"),
+    ('{"data": [1]}{"a": 1}', "invalid_json"), ('{"data": [1]}}', "invalid_json"), ("5 x", "invalid_json"),
+    ("[1], [2]", "invalid_json"), ("5", "unexpected_shape"), ("", "invalid_json")])
+def test_whole_body_must_be_one_value(spark, body, outcome):
+    assert feed.feed_response_status(feed_from_bodies(spark, [body])).first().outcome == outcome
+
+
+def test_any_fraction_is_invalid(spark):
+    body = '[{"id": 1, "stockQuantity": 7.00000000001}, {"id": 2, "stockQuantity": 7.000}, {"id": 3, "stockQuantity": 2e1}]'
+    found = {r.id: (r.stock_quantity, r.stock_issue) for r in feed.feed_products(feed_from_bodies(spark, [body])).collect()}
+    assert found == {1: (None, "invalid"), 2: (7, None), 3: (20, None)}
+
+
+def test_polls_of_one_day_keep_their_alerts(spark):
+    responses = feed_from_bodies(spark, [MAIN, '[{"id": 3, "stockQuantity": 4}, {"id": 5}]'])
+    out = tempfile.mkdtemp(prefix="polls-", dir="/tmp")
+    first, second = dt.datetime(2025, 1, 1, 10), dt.datetime(2025, 1, 1, 10, 30)
+    early = jobs.low_stock_job(responses, out, AS_OF, first, second).tables
+    late = jobs.low_stock_job(responses, out, AS_OF, second, second + dt.timedelta(minutes=30)).tables
+    assert (early["alerts"].count(), late["alerts"].count(), late["rejects"].count()) == (3, 1, 1)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    feed_from_bodies(spark, [MAIN, MAIN]).repartition(2).write.parquet(f"{folder}/feed_responses.parquet")
+    out = tempfile.mkdtemp(prefix="alerts-", dir="/tmp")
+    assert low_stock_stream.run_low_stock_stream(spark, folder, out).count() == 6
+
+
 def test_feed_records_round_trip_as_json_values(spark, sf001):
     fr = spark.read.parquet(os.path.join(sf001, "feed_responses.parquet"))
     got = {(r.response_id, r.position): json.loads(r.record) for r in feed.product_feed(fr).collect()}
@@ -77,15 +108,15 @@ def test_repeated_snapshot_alerts_twice_and_messages(spark):
     alerts = stock.flag_low(feed.feed_products(fr), 10, AS_OF)
     assert alerts.count() == 6
     lines = sorted(r.message for r in messages.low_stock_messages(alerts).collect())
-    assert lines[0] == "LOW STOCK — 'Item 1' (SKU: SK-1) | Stock: 3 | Threshold: 10"
+    assert lines[0] == "LOW STOCK — 'Item 21' (SKU: SK-21) | Stock: 7 | Threshold: 10"
     payloads = messages.low_stock_payload(alerts, AS_OF).collect()
     assert len(payloads) == 2
     blocks = json.loads(payloads[0].payload)["blocks"]
     assert blocks[0] == {"type": "header", "text": {"type": "plain_text", "text": "⚠️  Low Stock Alert", "emoji": True}}
     assert blocks[1]["text"]["text"] == "*3 product(s)* are below the reorder threshold as of 2025-02-01 00:00."
     assert blocks[2] == {"type": "divider"}
-    assert blocks[3]["fields"][0] == {"type": "mrkdwn", "text": "*Product:*\nItem 1"}
-    assert blocks[3]["fields"][2]["text"] == "*Current Stock:*\n3 units"
+    assert blocks[3]["fields"][0] == {"type": "mrkdwn", "text": "*Product:*\nItem 21"}
+    assert blocks[3]["fields"][2]["text"] == "*Current Stock:*\n7 units"
 
 
 def test_current_stock_merge_is_order_independent(spark):

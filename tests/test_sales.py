@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions.numeric import round_half_even, round_scaled_even
@@ -71,4 +72,9 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
     shuffled = type(store)(store.products.repartition(7), store.orders.repartition(3), store.items.repartition(11))
     b = sorted(map(tuple, sales.product_sales(shuffled, dt.date(2026, 6, 1)).collect()))
     assert a == b
-    assert F is not None
+
+
+def test_very_small_prices_count(spark):
+    store = store_from_lines(spark, [(1, NOON, 1, 1_000_000, 0.0000004), (2, NOON, 2, 3, 0.1)])
+    assert {r.product_id: r.revenue for r in sales.product_sales(store, DAY).collect()} == pytest.approx({1: 0.4, 2: 0.3}, rel=1e-14)
+    assert sales.sales_kpis(store, DAY).first().total_revenue == 0.7
