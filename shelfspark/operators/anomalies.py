@@ -6,9 +6,9 @@ scored.  Tests are one-sided and strict (``z > threshold``).
 
 Order-line statistics are a per-product aggregate joined back to the lines, not a
 window: the aggregate combines map-side, so the product that sits on a tenth of all
-lines is reduced in every task before the shuffle, and the join back is split by
-adaptive execution when that product's partition is skewed.  The quantity moments
-are exact integer sums, so the mean and deviation do not depend on partitioning.
+lines is reduced in every task before the shuffle.  The join back leaves that product's
+lines spread over all tasks while the statistics are small enough to broadcast; beyond
+that they meet in one task.  The quantity moments are exact integer sums, so the mean and deviation do not depend on partitioning.
 """
 
 from __future__ import annotations
