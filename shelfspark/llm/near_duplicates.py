@@ -182,10 +182,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         "band", "a", F.coalesce("component", "a").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     mixed = staged(labelled.join(mixed.select("band"), "band")
-                   .join(sketch.withColumnRenamed("doc_id", "a"), "a"), "mixed_bands")
-    other = mixed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("a", "component", "sketch")))
+                   .join(sketch.withColumnRenamed("doc_id", "a"), "a")
+                   .join(profiles.select(F.col("doc_id").alias("a"), "bands"), "a"), "mixed_bands")
+    other = mixed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("a", "component", "sketch", "bands")))
+    # A pair counts in the first band that both have, not in each of them.
     across = mixed.join(other, "band").where(
-        f"a > other_a and component <> other_component and {_alike('sketch', 'other_sketch')}")
+        f"a > other_a and component <> other_component and {_alike('sketch', 'other_sketch')}"
+        " and band = array_intersect(bands, other_bands)[0]")
     across = staged(across.select("a", F.col("other_a").alias("b")).distinct().join(hubs, ["a", "b"], "left_anti"),
                     "pairs_across")
     if not across.isEmpty():
