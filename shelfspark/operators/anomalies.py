@@ -6,9 +6,10 @@ scored.  Tests are one-sided and strict (``z > threshold``).
 
 Order-line statistics are a per-product aggregate joined back to the lines, not a
 window: the aggregate combines map-side, so the product that sits on a tenth of all
-lines is reduced in every task before the shuffle.  The join back leaves that product's
-lines spread over all tasks while the statistics are small enough to broadcast; beyond
-that they meet in one task.  The quantity moments are exact integer sums, so the mean and deviation do not depend on partitioning.
+lines is reduced in every task before the shuffle.  The join back is salted: every
+product's statistics exist ``SALTS`` times, and its lines are spread over them, so they
+never meet in one task.  The quantity moments are exact integer sums, so the mean and
+deviation do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ HIGH_QUANTITY = "High Quantity Orders"
 NEGATIVE_STOCK = "Negative Stock"
 SALES_SPIKES = "Sales Spikes"
 CATEGORIES = (HIGH_QUANTITY, NEGATIVE_STOCK, SALES_SPIKES)
+#: Parts into which the lines of one product are spread where they meet its statistics.
+SALTS = 32
 
 
 def _known(df: DataFrame, store: Store) -> DataFrame:
@@ -59,7 +62,9 @@ def scored_lines(store: Store, as_of, days: int | None = 90) -> DataFrame:
     """Lookback lines of catalog products with their product's quantity z-score."""
     lines = recent_lines_by_id(store, as_of, days)
     stats = _known(quantity_stats(lines), store)
-    scored = lines.join(stats, "product_id")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64("line_id"), F.lit(SALTS)).cast("int"))
+    scored = salted.join(stats.select("*", salts), ["product_id", "salt"]).drop("salt")
     z = (F.col("quantity").cast("double") - F.col("mean_quantity")) / F.col("std_quantity")
     return scored.withColumn("z_score", z)
 

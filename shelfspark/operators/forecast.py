@@ -229,3 +229,20 @@ def pivot_with_dates(pivot: DataFrame, as_of, horizon: int = 7) -> DataFrame:
     base = as_date(as_datetime(as_of))
     return pivot.select("product_id", "product_name", "sku", *[
         F.col(f"day_{h}").alias((base + dt.timedelta(days=h)).isoformat()) for h in range(1, horizon + 1)])
+
+
+def purchase_plan(store: Store, as_of, days: int | None = 90, horizon: int = 7, window: int = 7) -> DataFrame:
+    """Units to order per product so that its stock covers the recommended units of the horizon.
+
+    Stock below zero is owed and adds to the order.  Products that need nothing give no row;
+    products whose stock is unknown give one without ``order_units``.
+    """
+    forecast = forecast_pivot(store, as_of, days, horizon, window)
+    units = sum((F.col(f"day_{h}") for h in range(2, horizon + 1)), F.col("day_1"))
+    needed = forecast.select(F.col("product_id").alias("id"), units.alias("units"))
+    # An excess this small over a whole number comes from rounding and needs no further unit.
+    order = F.ceil(F.col("forecast_units") - F.col("stock_quantity") - F.lit(1e-6))
+    plan = store.products.join(needed, "id", "left").select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "sku", "stock_quantity",
+        F.coalesce("units", F.lit(0.0)).alias("forecast_units")).withColumn("order_units", order.cast("long"))
+    return plan.where(F.col("order_units").isNull() | (F.col("order_units") > 0))

@@ -104,6 +104,38 @@ def top_products_by_day(store: Store, first: dt.date | str, last: dt.date | str,
                          round_scaled_even("revenue", 2).alias("revenue"))
 
 
+def top_products_by_week(store: Store, k: int = 10) -> DataFrame:
+    """The ``k`` best sellers of every ISO week of the history; a week across New Year is one week."""
+    monday = F.trunc(sale_date(), "week").alias("week_start")
+    totals = product_totals(items_with_orders(store).withColumn("week_start", monday), store, keys=("week_start",))
+    w = Window.partitionBy("week_start").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
+    ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    # An ISO week belongs to the year of its Thursday.
+    iso_week = F.format_string("%d-W%02d", F.year(F.date_add("week_start", 3)), F.weekofyear("week_start"))
+    return ranked.select("week_start", iso_week.alias("iso_week"), F.col("rank").cast("int").alias("rank"),
+                         "product_id", "product_name", "sku", "units_sold",
+                         round_scaled_even("revenue", 2).alias("revenue"))
+
+
+def revenue_audit(store: Store) -> DataFrame:
+    """Orders, entered totals and line revenue per month and order status.
+
+    The sales reports count lines whatever their order's status; this shows how much of
+    that revenue is cancelled or refunded, and how far the entered totals differ from it.
+    Lines are summed per order first, so an order's entered total counts once.
+    """
+    lines = with_known_product(store.items, store)
+    per_order = lines.groupBy(F.col("order_id").alias("id")).agg(F.sum(line_micros()).alias("micros"),
+                                                                 F.sum(line_rest()).alias("rest"))
+    status = F.lower(F.regexp_replace("status", r"(?U)^\s+|\s+$", ""))
+    orders = store.orders.select(
+        "id", F.trunc(sale_date(), "month").alias("month"), "total_amount",
+        F.when(status.isNull() | (status == ""), F.lit("unknown")).otherwise(status).alias("status"))
+    return orders.join(per_order, "id", "left").groupBy("month", "status").agg(
+        F.count("*").alias("orders"), F.sum(F.col("total_amount").cast("double")).alias("entered_total"),
+        F.coalesce(from_micros(F.sum("micros"), F.sum("rest")), F.lit(0.0)).alias("line_revenue"))
+
+
 def sales_report_backfill(store: Store, first: dt.date | str, last: dt.date | str,
                           as_of: dt.datetime | str) -> DataFrame:
     """The daily summary row for every date of the range, empty days included.

@@ -68,6 +68,14 @@ def demand_forecast_report(store: Store, out_dir: str, as_of, days: int | None =
     return JobResult(sinks.report_folder(out_dir, "forecast", day), tables)
 
 
+def purchase_plan(store: Store, out_dir: str, as_of, days: int | None = 90, horizon: int = 7) -> JobResult:
+    """What to order for the coming ``horizon`` days, written as the plan of the day of ``as_of``."""
+    day = as_date(as_datetime(as_of))
+    tables = sinks.write_report(out_dir, "purchase_plan", day, {
+        "purchase_plan": forecast.purchase_plan(store, as_of, days, horizon)})
+    return JobResult(sinks.report_folder(out_dir, "purchase_plan", day), tables)
+
+
 def anomaly_report(store: Store, out_dir: str, as_of, days: int | None = 90, quantity_threshold: float = 3.0,
                    revenue_threshold: float = 3.0) -> JobResult:
     """All three detectors, one table per category, the combined CSV, the summary and messages."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.operators import anomalies, approx, backtest, forecast, lines, messages, sales, stock
+from shelfspark.operators import anomalies, approx, backtest, baskets, forecast, lines, messages, sales, stock
 from shelfspark.plans import jobs
 from shelfspark.session import scratch_path
 from shelfspark.sources import curate, feed
@@ -91,6 +91,18 @@ def run_top_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.top_products_by_day(load_store(spark, data_dir), P.RANGE_FIRST, P.RANGE_LAST, P.TOP_K)
 
 
+def run_top_products_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.top_products_by_week(load_store(spark, data_dir), P.TOP_K)
+
+
+def run_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.revenue_audit(load_store(spark, data_dir))
+
+
+def run_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.bought_together(load_store(spark, data_dir))
+
+
 # --- demand forecast --------------------------------------------------------------------------
 
 def run_daily_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +227,14 @@ def run_feed_stock_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.feed_stock_latest(feed.feed_products(_feed(spark, data_dir)))
 
 
+def run_stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.stock_reconciliation(read_table(spark, data_dir, "products"), feed.feed_products(_feed(spark, data_dir)))
+
+
+def run_low_stock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stock.low_stock_episodes(feed.feed_products(_feed(spark, data_dir)), P.LOW_STOCK_THRESHOLD)
+
+
 def run_low_stock_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = stock.low_stock_alerts(_feed(spark, data_dir), P.LOW_STOCK_THRESHOLD, P.AS_OF, P.POLL_FROM, P.POLL_TO)
     return messages.low_stock_messages(alerts)
@@ -249,6 +269,12 @@ def run_demand_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.demand_forecast(store, P.AS_OF, P.LOOKBACK_DAYS, P.HORIZON, P.WINDOW)
 
 
+def run_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = jobs.purchase_plan(load_store(spark, data_dir), _out(spark, "purchase_plan"), P.AS_OF, P.LOOKBACK_DAYS,
+                                P.HORIZON)
+    return result.tables["purchase_plan"]
+
+
 def _anomaly_job(spark: SparkSession, data_dir: str):
     return jobs.anomaly_report(load_store(spark, data_dir), _out(spark, "anomaly_report"), P.AS_OF,
                                P.LOOKBACK_DAYS, P.Z_THRESHOLD, P.Z_THRESHOLD)
