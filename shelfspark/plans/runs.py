@@ -335,8 +335,8 @@ def run_low_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, "daily_revenue_stream")
     items = low_stock_stream.read_stream(spark, table_path(data_dir, "order_items"), ORDER_ITEMS)
-    store = load_store(spark, data_dir)
-    query = daily_revenue_stream.start_daily_revenue_stream(items, store.orders, store.products, out,
+    query = daily_revenue_stream.start_daily_revenue_stream(items, lambda: read_table(spark, data_dir, "shop_orders"),
+                                                            lambda: read_table(spark, data_dir, "products"), out,
                                                             f"{out}/_checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     return daily_revenue_stream.read_daily_revenue(spark, out)
@@ -360,8 +360,8 @@ def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_anomaly_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, "anomaly_alert_stream")
     items = low_stock_stream.read_stream(spark, table_path(data_dir, "order_items"), ORDER_ITEMS)
-    store = load_store(spark, data_dir)
-    query = anomaly_alert_stream.start_anomaly_alert_stream(items, store.orders, store.products, out,
+    query = anomaly_alert_stream.start_anomaly_alert_stream(items, lambda: read_table(spark, data_dir, "shop_orders"),
+                                                            lambda: read_table(spark, data_dir, "products"), out,
                                                             f"{out}/_checkpoint", P.Z_THRESHOLD,
                                                             trigger={"availableNow": True})
     query.awaitTermination()

@@ -1,6 +1,7 @@
 """Continuous anomaly alerts: high-quantity lines and revenue spikes raised as order lines arrive.
 
-Order lines are read as a stream and joined to the order headers and the catalog.
+Order lines are read as a stream and matched to the orders and products known by then; lines
+that come before their order wait for it.
 Each micro-batch updates two state tables and scores only what it brought:
 
 - per product, the exact quantity moments (count, sum, sum of squares) of every line
@@ -17,7 +18,7 @@ one row per task to the state merge however many of its lines a batch holds.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.numeric import MICROS, exact_moments, from_micros, line_micros
 from shelfspark.functions.text import quantity_detail, revenue_detail
+from shelfspark.streaming.arrivals import latest_before, matched_lines
 from shelfspark.streaming.sinks import read_batches, write_batch
 
 ALERT_COLUMNS = ["anomaly_type", "product_id", "order_id", "order_date", "quantity", "sale_date", "daily_revenue",
@@ -33,22 +35,6 @@ Q_STATE = "product_id long, n long, s1 long, s2 decimal(38,0)"
 D_STATE = "product_id long, sale_date date, revenue_micros long"
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            m = re.fullmatch(r"version=(\d+)", status.getPath().getName())
-            if m and int(m.group(1)) < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(),
-                                                                                             "_SUCCESS")):
-                versions.append(int(m.group(1)))
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/version={max(versions)}")
-
-
 def score_batch(batch: DataFrame, q_state: DataFrame, d_state: DataFrame, threshold: float):
     """New states and the alerts of one batch of joined lines."""
     q = F.col("quantity")
@@ -89,26 +75,23 @@ def score_batch(batch: DataFrame, q_state: DataFrame, d_state: DataFrame, thresh
     return new_q, new_d, hq.unionByName(spikes)
 
 
-def start_anomaly_alert_stream(items_stream: DataFrame, orders: DataFrame, products: DataFrame, out_dir: str,
-                               checkpoint: str, threshold: float = 3.0, trigger: dict | None = None) -> StreamingQuery:
+def start_anomaly_alert_stream(items_stream: DataFrame, read_orders: Callable[[], DataFrame],
+                               read_products: Callable[[], DataFrame], out_dir: str, checkpoint: str,
+                               threshold: float = 3.0, trigger: dict | None = None) -> StreamingQuery:
+    """``read_orders`` and ``read_products`` open their tables anew for every micro-batch."""
     out = out_dir.rstrip("/")
-    o = orders.select(F.col("id").alias("order_id"), "order_date")
-    p = products.select(F.col("id").alias("product_id"))
-    joined = items_stream.join(o, "order_id").join(p, "product_id").select(
-        "order_id", "order_date", "product_id", "quantity", "unit_price")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        q_prev = _latest_before(spark, f"{out}/state/quantity", batch_id, Q_STATE)
-        d_prev = _latest_before(spark, f"{out}/state/days", batch_id, D_STATE)
-        lines = batch.persist()
+        q_prev = latest_before(spark, f"{out}/state/quantity", batch_id, Q_STATE)
+        d_prev = latest_before(spark, f"{out}/state/days", batch_id, D_STATE)
+        lines = matched_lines(batch, read_orders(), read_products(), f"{out}/waiting", batch_id)
         new_q, new_d, alerts = score_batch(lines, q_prev, d_prev, threshold)
         write_batch(alerts.select(*ALERT_COLUMNS), f"{out}/alerts", batch_id)
         new_q.write.mode("overwrite").parquet(f"{out}/state/quantity/version={batch_id}")
         new_d.write.mode("overwrite").parquet(f"{out}/state/days/version={batch_id}")
-        lines.unpersist()
 
-    writer = joined.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = items_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "5 minutes"})).start()
 
 

@@ -1,54 +1,46 @@
 """Revenue and units per product and sale day, kept up to date as order lines arrive.
 
-Order lines are read as a stream and joined to the order headers and the catalog
-(stream-static inner joins, as in the batch order-line join).  A streaming
-aggregation keyed by (sale_date, product_id) keeps the running sums in the state
-store; with no watermark nothing is dropped as late, and a line for an old date
-updates that date.  Each micro-batch emits the new totals of the keys it touched
-(update mode) to its own ``batch_id`` folder; the table is the newest row per key.
-Money is summed in whole micro-units, so totals are exact.
+Each micro-batch is matched to the orders and products known by then; lines that come before
+their order wait for it (see :mod:`shelfspark.streaming.arrivals`).  What a batch counts is
+written as sums per sale date and product to its own ``batch_id`` folder, and the table is
+the sum over all batches, so a line for an old date updates that date and a replayed batch
+replaces its own sums.  Money is summed in whole micro-units, so totals are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.functions.numeric import from_micros, line_micros
+from shelfspark.functions.numeric import from_micros, line_micros, line_rest
 from shelfspark.operators.lines import sale_date
+from shelfspark.streaming.arrivals import matched_lines
 from shelfspark.streaming.sinks import read_batches, write_batch
 
 COLUMNS = ["sale_date", "product_id", "units_sold", "revenue"]
 
 
-def revenue_updates(items_stream: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Running units and micro-unit revenue per (sale_date, product_id) over the line stream."""
-    o = orders.select(F.col("id").alias("order_id"), sale_date().alias("sale_date"))
-    p = products.select(F.col("id").alias("product_id"))
-    lines = items_stream.join(o, "order_id").join(p, "product_id")
-    return lines.groupBy("sale_date", "product_id").agg(
-        F.sum(F.col("quantity").cast("long")).alias("units_sold"),
-        F.sum(line_micros()).alias("revenue_micros"))
-
-
-def start_daily_revenue_stream(items_stream: DataFrame, orders: DataFrame, products: DataFrame, out_dir: str,
-                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_daily_revenue_stream(items_stream: DataFrame, read_orders: Callable[[], DataFrame],
+                               read_products: Callable[[], DataFrame], out_dir: str, checkpoint: str,
+                               trigger: dict | None = None) -> StreamingQuery:
+    """``read_orders`` and ``read_products`` open their tables anew for every micro-batch."""
     out = out_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/updates", batch_id)
+        lines = matched_lines(batch, read_orders(), read_products(), f"{out}/waiting", batch_id)
+        write_batch(lines.groupBy(sale_date(), "product_id").agg(
+            F.sum(F.col("quantity").cast("long")).alias("units_sold"),
+            F.sum(line_micros()).alias("revenue_micros"), F.sum(line_rest()).alias("rest")), f"{out}/sums", batch_id)
 
-    writer = (revenue_updates(items_stream, orders, products).writeStream.outputMode("update")
-              .foreachBatch(process).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
-    return writer.start()
+    writer = items_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current table: the newest emitted totals of every (sale_date, product_id)."""
-    updates = read_batches(spark, f"{out_dir.rstrip('/')}/updates")
-    newest = updates.groupBy("sale_date", "product_id").agg(
-        F.max_by(F.struct("units_sold", "revenue_micros"), "batch_id").alias("r"))
-    return newest.select("sale_date", "product_id", F.col("r.units_sold").cast("long").alias("units_sold"),
-                         from_micros("r.revenue_micros").alias("revenue"))
+    """The current table: units and revenue of every sale date and product over all batches."""
+    return read_batches(spark, f"{out_dir.rstrip('/')}/sums").groupBy("sale_date", "product_id").agg(
+        F.sum("units_sold").cast("long").alias("units_sold"),
+        from_micros(F.sum("revenue_micros"), F.sum("rest")).alias("revenue"))

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from shelfspark.operators import anomalies
-from shelfspark.schemas import ORDER_ITEMS
+from shelfspark.schemas import ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
 from shelfspark.sources.store import load_store
 from shelfspark.streaming import anomaly_alerts, daily_revenue
 from shelfspark.streaming.low_stock import read_stream
@@ -26,7 +26,7 @@ def test_alert_stream_in_one_batch_equals_full_history_detectors(spark, sf0001):
 
     def run():
         stream = read_stream(spark, src, ORDER_ITEMS)
-        q = anomaly_alerts.start_anomaly_alert_stream(stream, store.orders, store.products, out,
+        q = anomaly_alerts.start_anomaly_alert_stream(stream, lambda: store.orders, lambda: store.products, out,
                                                       f"{out}/_checkpoint", 3.0, {"availableNow": True})
         q.awaitTermination()
 
@@ -49,7 +49,7 @@ def test_daily_revenue_stream_over_two_arrivals_and_a_restart(spark, sf0001):
 
     def run():
         stream = read_stream(spark, src, ORDER_ITEMS, max_files_per_trigger=1)
-        q = daily_revenue.start_daily_revenue_stream(stream, store.orders, store.products, out,
+        q = daily_revenue.start_daily_revenue_stream(stream, lambda: store.orders, lambda: store.products, out,
                                                      f"{out}/_checkpoint", {"availableNow": True})
         q.awaitTermination()
 
@@ -68,3 +68,30 @@ def test_daily_revenue_stream_over_two_arrivals_and_a_restart(spark, sf0001):
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-6
+
+
+def test_lines_and_orders_that_arrive_while_the_stream_runs(spark):
+    """A line before its order, and an order placed after the stream began, count exactly once."""
+    src, orders, out = (tempfile.mkdtemp(prefix=f"late-{n}-", dir="/tmp") for n in ("items", "orders", "out"))
+    products = spark.createDataFrame([(1, "Lamp", "L-1", 5, 2.0, None)], PRODUCTS)
+    noon = dt.datetime(2026, 5, 1, 12)
+
+    def add(path, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+    add(orders, [(1, noon, 2.0, "paid", None)], SHOP_ORDERS)
+    add(src, [(1, 1, 1, 1, 2.0), (2, 2, 1, 10, 2.0)], ORDER_ITEMS)
+    query = daily_revenue.start_daily_revenue_stream(
+        read_stream(spark, src, ORDER_ITEMS), lambda: spark.read.schema(SHOP_ORDERS).parquet(orders), lambda: products,
+        out, f"{out}/_checkpoint", {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        assert [r.units_sold for r in daily_revenue.read_daily_revenue(spark, out).collect()] == [1]
+        add(orders, [(2, noon, 20.0, "paid", None), (3, noon, 200.0, "paid", None)], SHOP_ORDERS)
+        add(src, [(3, 3, 1, 100, 2.0)], ORDER_ITEMS)
+        query.processAllAvailable()
+        add(src, [(4, 3, 1, 1000, 2.0)], ORDER_ITEMS)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(r.units_sold, r.revenue) for r in daily_revenue.read_daily_revenue(spark, out).collect()] == [(1111, 2222.0)]
