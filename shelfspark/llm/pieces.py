@@ -1,7 +1,7 @@
 """Token ids of the distinct words of a task, from which whole texts are put together.
 
-The tokenizers this serves never join characters over white space, so a text's ids are
-those of its words in order.  Each distinct word is encoded once per worker process by the
+The tokenizers this serves never join characters over white space, nor a letter or digit with
+the punctuation after it, so a text's ids are those of its words, cut there, in order.  Each distinct word is encoded once per worker process by the
 tokenizer itself, which also finds special strings inside it.
 """
 
@@ -47,14 +47,17 @@ class WordPieces:
             data = chunk.data.tobytes()
             at = first[new]
             words = [data[a:b].decode() for a, b in zip(found.start[at].tolist(), found.end[at].tolist())]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            size = np.array([len(e) for e in encoded])
-            n, total = len(self.number), int(size.sum())
+            ids, ends = [], []
+            for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False):
+                ids += encoding.ids
+                ends.append(len(ids))
+            size = np.diff(ends, prepend=0)
+            n, total = len(self.number), len(ids)
             self.size, self.start = _room(self.size, n + len(new)), _room(self.start, n + len(new))
             self.ids = _room(self.ids, self.used + total)
             self.size[n:n + len(new)] = size
             self.start[n:n + len(new)] = self.used + np.cumsum(size) - size
-            self.ids[self.used:self.used + total] = np.fromiter((i for e in encoded for i in e), np.uint32, total)
+            self.ids[self.used:self.used + total] = ids
             self.used += total
             numbers[new] = np.arange(n, n + len(new))
             self.number.update(zip(distinct[new].tolist(), range(n, n + len(new))))

@@ -26,6 +26,9 @@ _SAME = np.arange(256, dtype=np.uint8)
 _LOWER = _SAME.copy()
 _LOWER[65:91] += 32
 
+_LETTER_OR_DIGIT = np.isin(_SAME, np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", np.uint8))
+_PUNCTUATION = np.isin(_SAME, np.frombuffer(b".,;:!?)$%&*#", np.uint8))
+
 _BASE = 0x9E6C63D0876A9A35
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _STEP = np.uint64(0xD1342543DE82EF95)
@@ -113,8 +116,8 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(chunk: Chunk, lower: bool = False) -> Words:
-    """The words of every text; ``lower`` hashes A-Z as a-z."""
+def words(chunk: Chunk, lower: bool = False, cut: bool = False) -> Words:
+    """The words of every text; ``lower`` hashes A-Z as a-z, ``cut`` ends a word before punctuation after A-Z, a-z or 0-9."""
     is_word = ~_SPACE[chunk.data]
     n = len(is_word)
     if not n:
@@ -126,6 +129,10 @@ def words(chunk: Chunk, lower: bool = False) -> Words:
     begins[1:] |= is_word[1:] & ~is_word[:-1]
     ends = is_word & edge[1:]
     ends[:-1] |= is_word[:-1] & ~is_word[1:]
+    if cut:
+        border = _PUNCTUATION[chunk.data[1:]] & _LETTER_OR_DIGIT[chunk.data[:-1]]
+        begins[1:] |= border
+        ends[:-1] |= border
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     sums = range_sums(chunk.data, _LOWER if lower else _SAME)
     return Words(start, end, range_hash(sums, start, end), np.searchsorted(start, chunk.offsets))

@@ -26,7 +26,7 @@ def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         pieces = word_pieces(tokenizer)
         for batch in batches:
             for chunk in chunks(batch.column("text")):
-                found = words(chunk)
+                found = words(chunk, cut=True)
                 number, frequency_of = pieces.numbers(chunk, found), found.row()
                 pairs, frequency = np.unique(frequency_of << 32 | number, return_counts=True)
                 tokens = np.bincount(pairs >> 32, frequency * pieces.size[pairs & 0xFFFFFFFF], len(chunk.offsets) - 1)

@@ -94,7 +94,7 @@ def _encoder(tokenizer: str, end_id: int):
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
             for chunk in chunks(batch.column("text")):
-                found = words(chunk)
+                found = words(chunk, cut=True)
                 word = pieces.numbers(chunk, found)
                 size, row = pieces.size[word], found.row()
                 at = np.cumsum(size) - size

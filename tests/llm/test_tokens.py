@@ -57,3 +57,12 @@ def test_blocks_round_trip():
             cells = pack(ids)
             assert (unpack(n, **cells) == ids).all()
     assert len(pack(np.arange(256, dtype=np.uint32) % 4 + 70000)["packed"]) == 64
+
+
+def test_words_cut_before_punctuation_keep_their_ids(spark, tokenizer_file):
+    texts = ["it's, a.b 3.14% x... O'Neil's! (see) A&B;c", "<|endoftext|>. end<|endoftext|>, <|endoftext.|>",
+             "é. café, ΟΔΟΣ. é! a.́b …. ).(", "2026-05-01: $5.00?!", ".,", ""]
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts(documents, tokenizer_file).collect()}
+    assert got == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
