@@ -13,6 +13,7 @@ that vanishes with the task.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -39,6 +40,13 @@ class _Queue:
         self.read += size
         return np.frombuffer(self.file.read(size), _ENTRY)
 
+    def backwards(self) -> Iterator[np.ndarray]:
+        """All that was ever queued, in blocks of QUEUE_BYTES from the last to the first."""
+        size = QUEUE_BYTES // _ENTRY.itemsize * _ENTRY.itemsize
+        for start in range((self.written - 1) // size * size, -1, -size):
+            self.file.seek(start)
+            yield np.frombuffer(self.file.read(min(size, self.written - start)), _ENTRY)
+
 
 def common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
     """Bytes that the suffixes at ``a`` and ``b`` share, up to ``limit``."""
@@ -141,56 +149,65 @@ def _runs(values: np.ndarray):
     return zip(edges[:-1], edges[1:])
 
 
-def suffix_order(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of all suffixes in order, and the bytes each shares with the one before, up to ``limit``.
+def suffix_blocks(text: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts of all suffixes from the largest to the smallest, and the bytes each shares with the one before, up to ``limit``.
 
     ``text`` holds small unsigned integers and ends in a 0 that stands nowhere else.
-    Suffixes that share ``limit`` symbols may stand in any order.
+    Suffixes that share ``limit`` symbols may stand in any order.  The order comes in
+    blocks and is never held as a whole.
     """
     n = len(text)
     step = np.diff(text.astype(np.int32))
     turn = np.where(step != 0, np.arange(n - 1), n - 1)
     turn = np.minimum.accumulate(turn[::-1])[::-1]
     small = np.append(step[np.minimum(turn, n - 2)] > 0, True) if n > 1 else np.ones(1, bool)
+    del step, turn
     starred = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     starred = starred[_sort_starred(text, starred, limit)]
     shared = np.append(np.int16(0), common_prefix(text, starred[:-1], starred[1:], limit)) if len(starred) else np.zeros(0, np.int16)
     heads = {int(text[starred[a]]): (a, b) for a, b in _runs(text[starred])}
 
-    larger: dict[int, list] = {}
     scan = _Scan(text, ~small, limit)
     symbols = np.flatnonzero(np.bincount(text)).tolist()
     for c in symbols:
-        larger[c] = list(scan.drain(c))
+        last = None
+        for at, _ in scan.drain(c):
+            last = at[-1]
         if c in heads:
             a, b = heads[c]
             common = shared[a:b].copy()
-            common[0] = _shared_with_last(text, larger[c], starred[a], limit)
+            common[0] = _shared_with(text, last, starred[a], limit)
             scan.feed(starred[a:b], common)
+    larger = scan.queues
+    del starred, shared
 
-    parts = []
     scan = _Scan(text, small, limit)
-    for c in reversed(symbols):
-        behind = list(scan.drain(c))
-        at = np.concatenate([b[0] for b in larger[c]] or [np.zeros(0, np.int64)])
-        common = np.concatenate([b[1] for b in larger[c]] or [np.zeros(0, np.int16)])
-        if c == 0:
-            at, common = np.array([n - 1]), np.zeros(1, np.int16)
-        elif len(at):  # backwards, each shares with the next larger one what that one shares with it
-            back = np.append(np.int16(_shared_with_last(text, behind, at[-1], limit)), common[:0:-1])
-            scan.feed(at[::-1], back)
-        if behind and c:
-            s_at = np.concatenate([b[0] for b in behind])[::-1]
-            s_common = np.concatenate([b[1] for b in behind])[::-1]
-            s_common = np.append(np.int16(0), s_common[:-1])
-            if len(at):
-                s_common[0] = common_prefix(text, at[-1:], s_at[:1], limit)[0]
-            at, common = np.append(at, s_at), np.append(common, s_common)
-        parts.append((at, common))
-    parts.reverse()
-    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-
-
-def _shared_with_last(text: np.ndarray, blocks: list, at: int, limit: int) -> int:
-    """What the suffix at ``at`` shares with the last one of a scanned queue of the same symbol."""
-    return int(common_prefix(text, blocks[-1][0][-1:], np.array([at]), limit)[0]) if blocks else 0
+    for c in reversed(symbols[1:]):
+        last = None
+        for at, common in scan.drain(c):
+            last = at[-1]
+            yield at, common
+        scan.queues.pop(c, None)
+        if c in larger:
+            after = None
+            for block in larger.pop(c).backwards():
+                at = block["at"][::-1]
+                if after is None:
+                    after = _shared_with(text, last, at[0], limit)
+                # backwards, each shares with the next larger one what that one shares with it
+                common = np.append(np.int16(after), block["common"][:0:-1])
+                after = block["common"][0]
+                scan.feed(at, common)
+                yield at, common
+    yield np.array([n - 1]), np.zeros(1, np.int16)
+
+
+def suffix_order(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`suffix_blocks` as a whole, from the smallest suffix to the largest."""
+    at, common = (np.concatenate(x)[::-1] for x in zip(*suffix_blocks(text, limit)))
+    return at, np.append(np.int16(0), common[:-1])
+
+
+def _shared_with(text: np.ndarray, last: int | None, at: int, limit: int) -> int:
+    """What the suffix at ``at`` shares with the last one scanned of the same symbol."""
+    return 0 if last is None else int(common_prefix(text, np.array([last]), np.array([at]), limit)[0])

@@ -7,14 +7,18 @@ one, overlaps included.  Strings never cross documents and are judged on the inp
 1. Every string of LENGTH bytes picks an *anchor* inside it, the ``ANCHOR_BYTES`` with
    the smallest hash, so equal strings pick equal anchors.  Neighbouring strings mostly
    share one; together they form a *fragment* around it.
+   A frequent line or phrase would gather very many different fragments around one
+   anchor.  Anchors with many of them in a sample are therefore extended: strings with
+   many bytes before the anchor by bytes before it, the others by bytes after it, and
+   again while many are left.  Equal strings still share the extended anchor.
 2. Anchors are grouped over the corpus.  One that occurs once has no repeats.  Of equal
    fragments all but the earliest are repeated as a whole, which each task settles for
    its own documents before anything is shuffled.
 3. Different fragments with an equal anchor repeat each other in part.  They are brought
-   together in shards, whose suffixes are put in order with the bytes that neighbours
-   share (:mod:`shelfspark.llm.induced_sort`, which works in disk-backed queues).
-   Neighbours that share LENGTH bytes are equal strings, and all but the earliest are
-   repeated.
+   together in shards of about ``SHARD_BYTES``, whose suffixes are put in order with the
+   bytes that neighbours share (:mod:`shelfspark.llm.induced_sort`, which works in
+   disk-backed queues).  Neighbours that share LENGTH bytes are equal strings, and all
+   but the earliest are repeated.
 
 Null texts count as empty, rows without a doc_id are left out, rows that repeat a doc_id
 count as one document, and other columns are ignored.
@@ -23,13 +27,14 @@ count as one document, and other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.induced_sort import suffix_order
+from shelfspark.llm.induced_sort import suffix_blocks
 from shelfspark.llm.packed import BucketWriter, groups, read_bucket, schema
 from shelfspark.llm.removal import covered, list_column, with_ranges
 from shelfspark.llm.staging import staged
@@ -37,22 +42,44 @@ from shelfspark.llm.text_arrays import Chunk, chunks, doc_texts, range_hash, ran
 
 LENGTH = 100
 ANCHOR_BYTES = 40
+#: Text that is compared at once, unless a single anchor has more.
+SHARD_BYTES = 4 << 20
+#: Text that is searched for frequent anchors, and how many different fragments one may have there.
+SAMPLE_BYTES = 16 << 20
+FREQUENT = 32
 
 _RECORDS = {"anchor": "u8", "content": "u8", "doc": "i8", "start": "i4", "strings": "u1"}
 _RISING = ("doc",)
 _PLACE = np.uint64((1 << 31) - 1)
 
 
-def _fragments(chunk: Chunk) -> tuple[np.ndarray, ...]:
-    """Anchor hash, content hash, row, start and number of strings of every fragment."""
+class _Fragments(NamedTuple):
+    """Fragments of a chunk: their anchors' places and hashes, and the first and last string around each.
+
+    All strings of a fragment have ``low`` to ``high`` bytes before the anchor.
+    """
+
+    place: np.ndarray
+    anchor: np.ndarray
+    start: np.ndarray
+    last: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def where(self, mask: np.ndarray) -> _Fragments:
+        return _Fragments(*(column[mask] for column in self))
+
+
+def _anchored(chunk: Chunk) -> tuple[np.ndarray, _Fragments]:
+    """The chunk's running sums and its fragments."""
     n = len(chunk.data)
     starts = n - LENGTH + 1
     ends = np.repeat(chunk.offsets[1:], np.diff(chunk.offsets))
     inside = np.flatnonzero(np.arange(max(starts, 0)) + LENGTH <= ends[:max(starts, 0)])
+    sums = range_sums(chunk.data)
     if not len(inside):
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
-    sums = range_sums(chunk.data)
+        return sums, _Fragments(none, none.astype(np.uint64), none, none, none, none)
     grams = np.arange(n - ANCHOR_BYTES + 1)
     grams = range_hash(sums, grams, grams + ANCHOR_BYTES)
     least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
@@ -63,9 +90,55 @@ def _fragments(chunk: Chunk) -> tuple[np.ndarray, ...]:
     least = np.minimum(least[:starts], least[choices - width:choices - width + starts])
     anchor = (least[inside] & _PLACE).astype(np.int64)
     edges = np.flatnonzero(np.diff(anchor, prepend=-1, append=-1))
-    start, last = inside[edges[:-1]], inside[edges[1:] - 1]
-    row = np.searchsorted(chunk.offsets, start, side="right") - 1
-    return grams[anchor[edges[:-1]]], range_hash(sums, start, last + LENGTH), row, start - chunk.offsets[row], last - start + 1
+    place = anchor[edges[:-1]]
+    return sums, _Fragments(place, grams[place], inside[edges[:-1]], inside[edges[1:] - 1],
+                            np.zeros(len(place), np.int64), np.full(len(place), LENGTH - ANCHOR_BYTES))
+
+
+def _extended(sums: np.ndarray, found: _Fragments, frequent: np.ndarray) -> _Fragments:
+    """The fragments, with those around ``frequent`` anchors (sorted) cut in two around longer ones until none is left.
+
+    The longer anchor is all that strings with ``low`` to ``high`` bytes before the anchor
+    have in common; at the end it is the whole string.
+    """
+    done = []
+    while len(frequent) and len(found.place):
+        at = np.minimum(np.searchsorted(frequent, found.anchor), len(frequent) - 1)
+        cut = (frequent[at] == found.anchor) & (found.low < found.high)
+        done.append(found.where(~cut))
+        place, _, start, last, low, high = found.where(cut)
+        middle = (low + high + 1) // 2
+        halves = ((place, start, np.minimum(last, place - middle), middle, high),
+                  (place, np.maximum(start, place - middle + 1), last, low, middle - 1))
+        place, start, last, low, high = (np.concatenate(x) for x in zip(*halves))
+        some = start <= last
+        place, start, last, low, high = (x[some] for x in (place, start, last, low, high))
+        found = _Fragments(place, range_hash(sums, place - low, place - high + LENGTH), start, last, low, high)
+    if not done:
+        return found
+    found = _Fragments(*(np.concatenate(x) for x in zip(*done, found)))
+    return found.where(np.argsort(found.start, kind="stable"))
+
+
+def _frequent_anchors(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the anchors, extended ones included, with more than FREQUENT different fragments in a sample."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    sample = texts.select("text").sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1).toArrow()
+    found = [_anchored(chunk) for chunk in chunks(sample.column("text"))]
+    frequent = np.zeros(0, np.uint64)
+    while found:
+        parts = []
+        for sums, fragments in found:
+            part = _extended(sums, fragments, frequent)
+            part = part.where(part.low < part.high)
+            parts.append((part.anchor, range_hash(sums, part.start, part.last + LENGTH)))
+        anchor, content = (np.concatenate(x) for x in zip(*parts))
+        order, first, _ = groups(anchor, content)
+        anchors, times = np.unique(anchor[order[first]], return_counts=True)
+        if not (times > FREQUENT).any():
+            break
+        frequent = np.union1d(frequent, anchors[times > FREQUENT])
+    return frequent
 
 
 def _equal_fragments(columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -95,14 +168,17 @@ def _repeated(values: np.ndarray) -> np.ndarray:
     return mask
 
 
-def _fragment_writer(buckets: int):
+def _fragment_writer(buckets: int, frequent: np.ndarray):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = BucketWriter(_RECORDS, buckets, _RISING, _equal_fragments)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for chunk in chunks(batch.column("text")):
-                anchor, content, row, start, strings = _fragments(chunk)
-                yield from out.add(anchor, content, ids[chunk.first + row], start, strings)
+                sums, found = _anchored(chunk)
+                _, anchor, start, last, _, _ = _extended(sums, found, frequent)
+                row = np.searchsorted(chunk.offsets, start, side="right") - 1
+                yield from out.add(anchor, range_hash(sums, start, last + LENGTH), ids[chunk.first + row],
+                                   start - chunk.offsets[row], last - start + 1)
         yield from out.flush()
     return write
 
@@ -113,11 +189,21 @@ def _settle_bucket(table: pa.Table) -> pa.Table:
     keep, more = _equal_fragments(columns)
     doc, start, strings = (np.concatenate(x) for x in list(zip(finished, more))[1:])
     left = [c[keep] for c in columns]
-    left = [c[_repeated(left[0])] for c in left[2:]]
-    shard = pa.array(np.full(len(left[0]), table.column("bucket")[0].as_py(), np.int32))
+    several = _repeated(left[0])
+    anchor, *left = (left[i][several] for i in (0, 2, 3, 4))
+    shard = pa.array((table.column("bucket")[0].as_py() << 32) + _shards(anchor, left[2].astype(np.int64) + LENGTH - 1))
     doc, start, strings = (np.concatenate(x) for x in zip((doc, start, strings), left))
     return pa.table({"doc_id": doc, "start": start, "end": start + strings.astype(np.int32) + np.int32(LENGTH - 1),
-                     "shard": pa.concat_arrays([pa.nulls(len(doc) - len(shard), pa.int32()), shard])})
+                     "shard": pa.concat_arrays([pa.nulls(len(doc) - len(shard), pa.int64()), shard])})
+
+
+def _shards(anchor: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Number of the shard of each fragment: whole anchors, about SHARD_BYTES together."""
+    order, first, n = groups(anchor)
+    before = np.cumsum(size[order]) - size[order]
+    shard = np.empty(len(anchor), np.int64)
+    shard[order] = np.repeat(before[first] // SHARD_BYTES, n)
+    return shard
 
 
 def _read_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,25 +229,27 @@ def _compare_shard(table: pa.Table) -> pa.Table:
     symbols[-1] = 0
     for a, p in zip(first.tolist(), pieces):
         symbols[a:a + len(p)] = p.astype(np.uint16) + 2
-    place = np.arange(len(symbols) - 1)
-    owner = np.repeat(np.arange(len(size)), size + 1)
-    is_string = np.append(place - first[owner] <= size[owner] - LENGTH, False)
-
-    at, common = suffix_order(symbols, LENGTH)
-    equal = np.cumsum(common < LENGTH)
-    wanted = is_string[at]
-    at, equal = at[wanted], equal[wanted]
-    where = start[owner[at]] + at - first[owner[at]]
-    order = np.lexsort((where, doc[owner[at]], equal))
-    at, equal, where = at[order], equal[order], where[order]
-    lead = np.maximum.accumulate(np.where(np.diff(equal, prepend=-1) != 0, np.arange(len(at)), 0))
-    later = (doc[owner[at]] != doc[owner[at[lead]]]) | (where != where[lead])
     repeated = np.zeros(len(symbols), bool)
-    repeated[at[later]] = True
+    earliest = np.zeros(0, np.int64)  # of the equal strings that the next block may continue
+    for at, common in suffix_blocks(symbols, LENGTH):
+        equal = np.cumsum(common < LENGTH)
+        open_group = equal[-1]
+        owner = np.searchsorted(first, at, side="right") - 1
+        wanted = at - first[owner] <= size[owner] - LENGTH
+        at, equal = np.append(earliest, at[wanted]), np.append(np.zeros(len(earliest), np.int64), equal[wanted])
+        owner = np.searchsorted(first, at, side="right") - 1
+        where = start[owner] + at - first[owner]
+        order = np.lexsort((where, doc[owner], equal))
+        at, equal, where, owner = at[order], equal[order], where[order], owner[order]
+        lead = np.maximum.accumulate(np.where(np.diff(equal, prepend=-1) != 0, np.arange(len(at)), 0))
+        later = (doc[owner] != doc[owner[lead]]) | (where != where[lead])
+        repeated[at[later]] = True
+        earliest = at[(equal == open_group) & ~later]
     edges = np.flatnonzero(np.diff(repeated.astype(np.int8), prepend=0, append=0))
     a, b = edges[::2], edges[1::2]  # a fragment ends in places that are no string, so runs stay inside one
-    begin = (start[owner[a]] + a - first[owner[a]]).astype(np.int32)
-    return pa.table({"doc_id": doc[owner[a]], "start": begin, "end": begin + (b - a + LENGTH - 1).astype(np.int32)})
+    owner = np.searchsorted(first, a, side="right") - 1
+    begin = (start[owner] + a - first[owner]).astype(np.int32)
+    return pa.table({"doc_id": doc[owner], "start": begin, "end": begin + (b - a + LENGTH - 1).astype(np.int32)})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +271,11 @@ def cut_repeated_bytes(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the remaining bytes)."""
     texts = doc_texts(documents)
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fragments = texts.mapInArrow(_fragment_writer(buckets), schema(_RECORDS)).groupBy("bucket")
-    settled = staged(fragments.applyInArrow(_settle_bucket, "doc_id long, start int, end int, shard int"), "fragments")
+    fragments = texts.mapInArrow(_fragment_writer(buckets, _frequent_anchors(texts)), schema(_RECORDS)).groupBy("bucket")
+    settled = staged(fragments.applyInArrow(_settle_bucket, "doc_id long, start int, end int, shard long"), "fragments")
     partly = settled.where("shard is not null").groupBy("doc_id").agg(
         *(F.collect_list(F.struct("start", "end", "shard")).getField(c).alias(f"{c}s") for c in ("start", "end", "shard")))
-    shards = texts.join(partly, "doc_id").mapInArrow(_read_fragments, "shard int, doc_id long, start int, bytes binary")
+    shards = texts.join(partly, "doc_id").mapInArrow(_read_fragments, "shard long, doc_id long, start int, bytes binary")
     compared = staged(shards.groupBy("shard").applyInArrow(_compare_shard, "doc_id long, start int, end int"), "compared")
     ranges = settled.where("shard is null").select("doc_id", "start", "end").union(compared)
     return with_ranges(texts, ranges).mapInArrow(

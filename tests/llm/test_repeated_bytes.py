@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+from shelfspark.llm import repeated_bytes as module
 from shelfspark.llm.repeated_bytes import cut_repeated_bytes
 from tests.llm.conftest import sentence
 
@@ -43,3 +44,15 @@ def test_repeated_ids_are_one_document_and_empty_table(make_documents):
     found = cut_repeated_bytes(make_documents([(3, text), (3, text), (4, text), (None, text)])).collect()
     assert sorted((r.doc_id, r.n_removed) for r in found) == [(3, 0), (3, 0), (4, 150)]
     assert cut_repeated_bytes(make_documents([])).count() == 0
+
+
+def test_a_frequent_line_is_spread_over_shards(make_documents, monkeypatch):
+    rng = random.Random(5)
+    line = " ".join(sentence(rng, 40))[:95]
+    rows = [(d, " ".join(sentence(rng, 25)) + line + " ".join(sentence(rng, 25))) for d in range(1500)]
+    tables, staged = {}, module.staged
+    monkeypatch.setattr(module, "staged", lambda df, purpose: tables.setdefault(purpose, staged(df, purpose)))
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in cut_repeated_bytes(make_documents(rows)).collect()}
+    assert found == brute_force(rows)
+    compared = tables["fragments"].where("shard is not null").groupBy("shard").count().collect()
+    assert max((r["count"] for r in compared), default=0) < 500
