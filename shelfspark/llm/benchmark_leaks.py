@@ -10,8 +10,8 @@ makes a candidate, which is confirmed by counting the item's shingles in the doc
 
 At a containment of 0.75 a candidate is missed with a probability below 1e-5.  Items of
 fewer than ``TINY_SHINGLES`` shingles are searched in windows of a single shingle, which
-misses none.  Items of fewer than five words have no shingle: they would name phrases that
-any text holds, and are not searched.
+misses none.  Items of one to four words count as a single shingle, their whole word
+sequence, and are contained where it stands in a document.  Items without words are in none.
 
 The items are searched in blocks of bounded size, so each task holds one block and no
 document is ever shuffled.  Null texts count as empty, rows without a doc_id are left out,
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.text_arrays import chunks, doc_texts, mix, ngrams, shingle_sets, words
+from shelfspark.llm.text_arrays import Words, chunks, doc_texts, mix, ngrams, shingle_sets, words
 
 SHINGLE_WORDS = 5
 CONTAINED_PERCENT = 75
@@ -66,6 +66,29 @@ class _Partition:
         return places, self.items[self.order[k][np.repeat(low, n) + within]]
 
 
+class _Phrases:
+    """Items of ``n`` words, fewer than a shingle has, that are searched as they stand."""
+
+    def __init__(self, n: int, items: list[int], sets: list[np.ndarray]):
+        self.n = n
+        self.hashes, of = np.unique(np.concatenate([sets[i] for i in items]), return_inverse=True)
+        self.items = [[] for _ in self.hashes]
+        for i, place in zip(items, of.tolist()):
+            self.items[place].append(i)
+
+    def matches(self, found: Words) -> Iterator[tuple[int, int]]:
+        """Every text and item that stands in it."""
+        grams = ngrams(found.hash, self.n)
+        at = np.flatnonzero(np.isin(grams, self.hashes))
+        row = np.searchsorted(found.first, at, side="right") - 1
+        inside = at + self.n <= found.first[row + 1]
+        pairs = row[inside] * len(self.hashes) + np.searchsorted(self.hashes, grams[at[inside]])
+        for pair in np.unique(pairs).tolist():
+            r, place = divmod(pair, len(self.hashes))
+            for i in self.items[place]:
+                yield r, i
+
+
 def _window_least(least: np.ndarray, row: np.ndarray, segments: int) -> np.ndarray:
     """Smallest value over each run of ``segments`` segments, cut at the end of a text."""
     def joined(a, b_from):
@@ -81,13 +104,18 @@ def _window_least(least: np.ndarray, row: np.ndarray, segments: int) -> np.ndarr
     return joined(least, segments - width) if segments > width else least
 
 
-def _searcher(ids: list, sets: list[np.ndarray]):
+def _searcher(ids: list, sets: list[np.ndarray], n_words: list[int]):
     by_size: dict[int, list[int]] = {}
+    by_words: dict[int, list[int]] = {}
     for i, s in enumerate(sets):
+        if n_words[i] < SHINGLE_WORDS:
+            by_words.setdefault(n_words[i], []).append(i)
+            continue
         by_size.setdefault(0 if len(s) < TINY_SHINGLES else -(-len(s) // SEGMENT) + 1, []).append(i)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partitions = [_Partition(segments, items, sets) for segments, items in sorted(by_size.items())]
+        phrases = [_Phrases(n, items, sets) for n, items in sorted(by_words.items())]
         for batch in batches:
             docs = batch.column("doc_id")
             for chunk in chunks(batch.column("text")):
@@ -95,18 +123,16 @@ def _searcher(ids: list, sets: list[np.ndarray]):
                 count = np.maximum(np.diff(found.first) - SHINGLE_WORDS + 1, 0)
                 first = np.cumsum(count) - count
                 row = np.repeat(np.arange(len(count)), count)
-                if not len(row):
-                    continue
+                rows = [(docs[chunk.first + r].as_py(), ids[i], 1, 1) for p in phrases for r, i in p.matches(found)]
                 grams = ngrams(found.hash, SHINGLE_WORDS)[found.first[row] + np.arange(len(row)) - first[row]]
                 cuts = np.flatnonzero((np.arange(len(row)) - first[row]) % SEGMENT == 0)
-                pairs = []
-                for k, factor in enumerate(_FACTORS):
+                pairs = [np.zeros(0, np.int64)]
+                for k, factor in enumerate(_FACTORS if len(row) and partitions else ()):
                     hashed = grams * factor
                     least = np.minimum.reduceat(hashed, cuts)
                     for p in partitions:
                         at, item = p.matches(k, _window_least(least, row[cuts], p.segments) if p.segments else hashed)
                         pairs.append((row[cuts[at]] if p.segments else row[at]) * len(sets) + item)
-                rows = []
                 for pair in np.unique(np.concatenate(pairs)).tolist():
                     r, i = divmod(pair, len(sets))
                     shared = int(np.isin(sets[i], grams[first[r]:first[r] + count[r]]).sum())
@@ -127,12 +153,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     out = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, n_shingles long, n_shared long")
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toArrow()
-        sets = [s for c in chunks(block.column("text"), BLOCK_BYTES) for s in
-                (g if n >= SHINGLE_WORDS else None for g, n in _sets_and_words(c))]
-        ids = [i for i, s in zip(block.column("item_id").to_pylist(), sets) if s is not None]
-        sets = [s for s in sets if s is not None]
-        if sets:
-            out = out.union(texts.mapInArrow(_searcher(ids, sets), out.schema))
+        found = [x for c in chunks(block.column("text"), BLOCK_BYTES) for x in _sets_and_words(c)]
+        searched = [(i, s, n) for i, (s, n) in zip(block.column("item_id").to_pylist(), found) if n]
+        if searched:
+            out = out.union(texts.mapInArrow(_searcher(*map(list, zip(*searched))), out.schema))
     return out
 
 
