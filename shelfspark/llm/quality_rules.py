@@ -58,8 +58,16 @@ def measures(documents: DataFrame) -> DataFrame:
         i -> (xxhash64(words[i], words[i + 1], words[i + 2]) & -places) | i))"""))
     pairs = runs.withColumn("pairs", F.expr("""filter(
         if(size(runs) < 2, array(), sequence(1, size(runs) - 1)), i -> ((runs[i] ^ runs[i - 1]) & -places) = 0)"""))
-    again = pairs.withColumn("again", F.expr("""sort_array(flatten(transform(pairs,
-        i -> array(runs[i - 1] & (places - 1), runs[i] & (places - 1)))))"""))
+    pairs = pairs.withColumn("pairs", F.expr("""transform(pairs,
+        i -> array(cast(runs[i - 1] & (places - 1) as int), cast(runs[i] & (places - 1) as int)))"""))
+    # Where different runs share a hash, the text's runs are sorted by their words instead.
+    exact = pairs.withColumn("exact", F.expr("""sort_array(transform(
+        if(exists(pairs, p -> words[p[0]] != words[p[1]] or words[p[0] + 1] != words[p[1] + 1]
+            or words[p[0] + 2] != words[p[1] + 2]), sequence(0, cast(n_words as int) - 3), array()),
+        i -> struct(struct(words[i], words[i + 1], words[i + 2]) as run, i as place)))"""))
+    again = exact.withColumn("again", F.expr("""sort_array(flatten(if(size(exact) = 0, pairs, transform(
+        filter(sequence(1, greatest(size(exact) - 1, 1)), i -> exact[i].run = exact[i - 1].run),
+        i -> array(exact[i - 1].place, exact[i].place)))))"""))
     n_words = F.col("n_words")
     word_chars = F.length(F.array_join("words", "")).cast("long")
     n_symbols = _count(F.col("t"), SYMBOLS)
@@ -67,7 +75,7 @@ def measures(documents: DataFrame) -> DataFrame:
         "row", "n_words", word_chars.alias("word_chars"), n_symbols.alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""aggregate(transform(again, (x, i) -> if(i < size(again) - 1,
-            least(3L, again[least(i + 1, size(again) - 1)] - x), 3L)), 0L, (a, b) -> a + b)""").alias("n_repeat_words"),
+            least(3L, cast(again[least(i + 1, size(again) - 1)] - x as long)), 3L)), 0L, (a, b) -> a + b)""").alias("n_repeat_words"),
         _ratio(word_chars, n_words).alias("word_length"),
         _ratio(n_symbols, n_words).alias("symbols_per_word"),
         _ratio(_count(F.col("t"), "A-Z"), word_chars).alias("upper_case_share"),

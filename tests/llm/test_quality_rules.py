@@ -30,6 +30,16 @@ def test_counts_equal_a_plain_count(make_documents, odd_rows):
     assert not any(r.kept and r.base_failed for r in found)
 
 
+def test_different_runs_with_an_equal_short_hash(make_documents):
+    # Made-up words: the upper 49 bits of the hashes of "a b w31275017" and "a b w63699811" are equal.
+    one, other = "a b w31275017", "a b w63699811"
+    filler = [" ".join(f"{k}{i}" for i in range(3000)) for k in "pqrs"]
+    rows = [(1, " ".join([filler[0], one, filler[1], other, filler[2], filler[3]])),
+            (2, " ".join([filler[0], one, filler[1], other, filler[2], one, filler[3]]))]
+    found = {r[0]: r[1] for r in judged(make_documents(rows)).select("row.doc_id", "n_repeat_words").collect()}
+    assert found == {1: 0, 2: 6} == {d: brute_force(t)[4] for d, t in rows}
+
+
 def test_plain_text_is_kept_and_noise_is_not(make_documents):
     rng = random.Random(9)
     plain = ["the " + " of ".join(sentence(rng, 3)) for _ in range(30)]
