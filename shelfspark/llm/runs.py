@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.benchmark_leaks import benchmark_leaks
 from shelfspark.llm.chat_examples import chat_examples, read_examples
+from shelfspark.llm.collocations import collocations
 from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.quality_model import fit, quality_scores
 from shelfspark.llm.quality_rules import judged
@@ -104,3 +105,8 @@ def chat_digest(conversations: DataFrame) -> DataFrame:
     return found.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stand together most beyond chance."""
+    return collocations(_table(spark, data_dir, "documents"))
