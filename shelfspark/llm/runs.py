@@ -13,6 +13,7 @@ from shelfspark.llm.collocations import collocations
 from shelfspark.llm.near_duplicates import near_duplicates
 from shelfspark.llm.quality_model import fit, quality_scores
 from shelfspark.llm.quality_rules import judged
+from shelfspark.llm.ranked_search import ranked_documents
 from shelfspark.llm.repeated_bytes import cut_repeated_bytes
 from shelfspark.llm.repeated_windows import cut_repeated_windows
 from shelfspark.llm.source_mix import mix_sources
@@ -110,3 +111,8 @@ def chat_digest(conversations: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 phrases of every language whose words stand together most beyond chance."""
     return collocations(_table(spark, data_dir, "documents"))
+
+
+def ranked_benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match every benchmark item best by its words."""
+    return ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
