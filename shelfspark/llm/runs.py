@@ -18,6 +18,7 @@ from shelfspark.llm.repeated_bytes import cut_repeated_bytes
 from shelfspark.llm.repeated_windows import cut_repeated_windows
 from shelfspark.llm.source_mix import mix_sources
 from shelfspark.llm.staging import staged
+from shelfspark.llm.text_likelihood import learn, text_scores
 from shelfspark.llm.token_counts import token_counts
 from shelfspark.llm.token_files import read_token_files, write_token_files
 
@@ -116,3 +117,11 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match every benchmark item best by its words."""
     return ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def likelihood_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood of every document under a language model learned from six sevenths of them; the rest is held out."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return text_scores(documents, learn(documents.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
