@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from shelfspark.llm.token_files import read_token_files, write_token_files
 
 #: Documents of more tokens than this do not fit into one training sequence.
 CONTEXT_TOKENS = 2048
+#: SQL that states the result of :func:`ranked_benchmark_documents`.
+RANKED_DOCUMENTS_SQL = files(__package__).joinpath("sql/ranked_documents.sql").read_text(encoding="utf-8")
 #: The id that ends every document in the token files.
 END_ID = 2
 #: Documents that score at least this much count as good.

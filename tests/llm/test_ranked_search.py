@@ -1,23 +1,20 @@
 from __future__ import annotations
 
 import random
-from importlib.resources import files
 
 import duckdb
 import numpy as np
 
 from shelfspark.llm.ball_tree import BallTree, Best, Sparse
 from shelfspark.llm.ranked_search import ranked_documents
-from shelfspark.llm.runs import ranked_benchmark_documents
-
-SQL = files("shelfspark.llm").joinpath("sql/ranked_documents.sql").read_text(encoding="utf-8")
+from shelfspark.llm.runs import RANKED_DOCUMENTS_SQL, ranked_benchmark_documents
 
 
 def by_sql(**tables):
     connection = duckdb.connect()
     for name, table in tables.items():
         connection.register(name, table)
-    return sorted(connection.execute(SQL).fetchall())
+    return sorted(connection.execute(RANKED_DOCUMENTS_SQL).fetchall())
 
 
 def test_equals_scoring_every_pair(spark, make_documents, odd_rows):
