@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.packed import pack, unpack
+from shelfspark.llm.packed import groups, pack, unpack
 from shelfspark.llm.staging import staged
 from shelfspark.llm.text_arrays import Chunk, chunks, mix, words
 from shelfspark.llm.word_index import DEPTH, Phrases, WordIndex, keep, transform
@@ -39,7 +39,9 @@ from shelfspark.llm.word_index import DEPTH, Phrases, WordIndex, keep, transform
 FEWEST = 100
 LISTED = 2000
 #: Words in one shard; a longer text is a shard of its own.
-SHARD_WORDS = 3 << 20
+SHARD_WORDS = 1 << 20
+#: Keys that are counted together in one group, on average.
+BUCKET_KEYS = 1 << 20
 
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _READ = np.arange(256, dtype=np.uint8)
@@ -50,6 +52,9 @@ _INDEX = ("before binary, word_keys binary, word_langs binary, word_texts binary
           " langs array<string>, lang_words array<long>")
 
 
+_DEALT = "bucket long, shard long, before long, steps binary, counts binary"
+
+
 class _Shard:
     """Words gathered until there are enough for an index."""
 
@@ -88,10 +93,12 @@ class _Shard:
         self.n += len(keys)
 
     def index(self) -> pa.RecordBatch:
-        distinct, ids = np.unique(np.concatenate(self.keys), return_inverse=True)
-        opens = np.concatenate(self.opens)
+        keys, opens = np.concatenate(self.keys), np.concatenate(self.opens)
+        self.keys, self.opens = [], []
+        distinct, ids = np.unique(keys, return_inverse=True)
         sequence = np.zeros(len(ids) + int(opens.sum()), np.int32)
         sequence[np.arange(len(ids)) + np.cumsum(opens)] = ids + 1
+        del keys, opens, ids
         texts = [self.text[k] for k in distinct.tolist()]
         langs = np.array([self.lang_of[k] for k in distinct.tolist()], np.int32)
         cells = [pack(transform(sequence)), distinct.tobytes(), pack(langs), b"".join(texts),
@@ -118,16 +125,35 @@ def _indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield shard.index()
 
 
-def _counts(shard: int, keys: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+def _dealt(shard: int, keys: np.ndarray, count: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Keys and their counts, one row per bucket that has any; keys as steps from the one before."""
+    order = np.argsort(keys)
+    bucket = (keys[order] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+    by_bucket = np.argsort(bucket, kind="stable")
+    bucket, order = bucket[by_bucket].astype(np.int64), order[by_bucket]
+    keys = np.append(np.uint64(0), keys[order])
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    cells = [[pack(part) for part in np.split(values, first[1:])] if len(first) else []
+             for values in (np.diff(keys), count[order].astype(np.uint32))]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(keys), shard)), pa.array(keys.view(np.int64)), pa.array(count.astype(np.int64))],
-        names=["shard", "key", "n"])
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        before = unpack(row["before"], np.int32)
-        yield _counts(row["shard"], np.frombuffer(row["word_keys"], np.uint64), np.bincount(before)[1:])
+        [pa.array(bucket[first]), pa.array(np.full(len(first), shard, np.int64)), pa.array(keys[first].view(np.int64)),
+         *(pa.array(c, pa.binary()) for c in cells)], names=[c.split()[0] for c in _DEALT.split(", ")])
+
+
+def _frequent(fewest: int):
+    """Keys of one bucket that occur at least ``fewest`` times in all shards, for each shard that has them."""
+    def settle(rows: pa.Table) -> pa.Table:
+        keys = [np.cumsum(unpack(steps.as_py(), np.uint64), dtype=np.uint64) + before
+                for steps, before in zip(rows.column("steps"), rows.column("before").to_numpy().view(np.uint64))]
+        count = np.concatenate([unpack(cell.as_py(), np.uint32) for cell in rows.column("counts")])
+        ends = np.cumsum([len(k) for k in keys])
+        keys = np.concatenate(keys)
+        order, first, size = groups(keys)
+        wanted = np.empty(len(keys), bool)
+        wanted[order] = np.repeat(np.add.reduceat(count[order], first, dtype=np.int64) >= fewest, size)
+        told = [part[of].tobytes() for part, of in zip(np.split(keys, ends[:-1]), np.split(wanted, ends[:-1]))]
+        return pa.table({"shard": rows.column("shard"), "told": pa.array(told, pa.binary())})
+    return settle
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -140,17 +166,32 @@ def _pair_keys(pairs: Phrases, word_keys: np.ndarray) -> np.ndarray:
     return mix(word_keys[pairs.words[0] - 1] * np.uint64(0xD1342543DE82EF95) + word_keys[pairs.words[1] - 1])
 
 
+def _among(keys: np.ndarray, told: list[bytes] | None) -> np.ndarray:
+    """Mask of the ``keys`` that a shard was told."""
+    return np.isin(keys, np.frombuffer(b"".join(told or []), np.uint64))
+
+
 def _frequent_words(row: dict, word_keys: np.ndarray) -> np.ndarray:
-    return np.append(False, np.isin(word_keys.view(np.int64), np.array(row["words"] or [], np.int64)))
+    return np.append(False, _among(word_keys, row["words"]))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        word_keys = np.frombuffer(row["word_keys"], np.uint64)
-        index = WordIndex(unpack(row["before"], np.int32))
-        _, interval = index.single(_frequent_words(row, word_keys))
-        pairs, _ = index.longer(interval, 2)
-        yield _counts(row["shard"], _pair_keys(pairs, word_keys), pairs.count)
+def _count_words(buckets: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            counts = np.bincount(unpack(row["before"], np.int32))[1:]
+            yield _dealt(row["shard"], np.frombuffer(row["word_keys"], np.uint64), counts, buckets)
+    return count
+
+
+def _count_pairs(buckets: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            word_keys = np.frombuffer(row["word_keys"], np.uint64)
+            index = WordIndex(unpack(row["before"], np.int32))
+            _, interval = index.single(_frequent_words(row, word_keys))
+            pairs, _ = index.longer(interval, 2)
+            yield _dealt(row["shard"], _pair_keys(pairs, word_keys), pairs.count, buckets)
+    return count
 
 
 def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +209,7 @@ def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if length > 1:
                 found, interval = index.longer(interval, length)
             if length == 2:
-                wanted = np.isin(_pair_keys(found, word_keys).view(np.int64), np.array(row["pairs"] or [], np.int64))
+                wanted = _among(_pair_keys(found, word_keys), row["pairs"])
                 interval = keep(found, interval, wanted)
                 found = Phrases(found.words[:, wanted], found.count[wanted], found.first[wanted])
             phrase = pc.binary_join_element_wise(*(texts.take(pa.array(w - 1)) for w in found.words), pa.scalar(b" ", pa.large_binary()))
@@ -178,10 +219,10 @@ def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["lang", "phrase", "size", "n"])
 
 
-def _told(counts: DataFrame, fewest: int, name: str) -> DataFrame:
+def _told(dealt: DataFrame, fewest: int, name: str) -> DataFrame:
     """For every shard, those of its own keys that occur at least ``fewest`` times over all shards."""
-    frequent = counts.groupBy("key").agg(F.sum("n").alias("total")).where(F.col("total") >= fewest)
-    return counts.join(frequent, "key").groupBy("shard").agg(F.collect_list("key").alias(name))
+    frequent = dealt.groupBy("bucket").applyInArrow(_frequent(fewest), "shard long, told binary")
+    return staged(frequent.where(F.octet_length("told") > 0).groupBy("shard").agg(F.collect_list("told").alias(name)), f"frequent_{name}")
 
 
 def _asked(shards: DataFrame, answer: Callable, schema: str, *told: DataFrame) -> DataFrame:
@@ -198,10 +239,10 @@ def frequent_phrases(documents: DataFrame, fewest: int = FEWEST) -> tuple[DataFr
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     shards = staged(texts.mapInArrow(_indexed, _INDEX).withColumn("shard", F.monotonically_increasing_id()), "word_indexes")
     transforms = shards.select("shard", "before", "word_keys")
-    counts = "shard long, key long, n long"
-    frequent_words = staged(_told(staged(_asked(transforms, _count_words, counts), "word_counts"), fewest, "words"), "frequent_words")
-    pair_counts = staged(_asked(transforms, _count_pairs, counts, frequent_words), "pair_counts")
-    frequent_pairs = staged(_told(pair_counts, fewest, "pairs"), "frequent_pairs")
+    n_words = shards.agg(F.sum(F.expr("aggregate(lang_words, 0L, (a, b) -> a + b)"))).first()[0] or 0
+    buckets = n_words // BUCKET_KEYS + 1
+    frequent_words = _told(_asked(transforms, _count_words(buckets), _DEALT), fewest, "words")
+    frequent_pairs = _told(_asked(transforms, _count_pairs(buckets), _DEALT, frequent_words), fewest, "pairs")
     listed = _asked(shards.drop("lang_words"), _list_phrases, "lang string, phrase string, size int, n long", frequent_words, frequent_pairs)
     phrases = listed.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= fewest)
     totals = shards.select(F.explode(F.arrays_zip("langs", "lang_words")).alias("x")).groupBy(
