@@ -6,12 +6,31 @@ is told apart here, because the feed's defaults depend on it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """JSON parsed by a table made in this context may repeat keys of an object, in whatever session.
+
+    Spark fixes the setting in the plan when the table is made, not when it runs.
+    """
+    before = spark.conf.get(_REPEATED_KEYS, None)
+    spark.conf.set(_REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_REPEATED_KEYS) if before is None else spark.conf.set(_REPEATED_KEYS, before)
+
+
 def field(v: Column, key: str) -> Column:
     """The value under ``key`` as VARIANT; SQL NULL when the key is absent or ``v`` is no object."""
     return F.try_variant_get(v, f"$['{key}']", "variant")

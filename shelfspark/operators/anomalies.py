@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.numeric import MICROS, exact_moments, from_micros, line_micros, line_rest
@@ -94,7 +94,7 @@ def daily_revenue_by_id(store: Store, as_of, days: int | None = 90) -> DataFrame
     lines = recent_lines_by_id(store, as_of, days)
     per_day = lines.groupBy("product_id", sale_date().alias("sale_date")).agg(
         F.sum(line_micros()).alias("revenue_micros"), F.sum(line_rest()).alias("rest"))
-    return _known(per_day, store).withColumn("daily_revenue", from_micros("revenue_micros", "rest")).drop("rest")
+    return _known(per_day, store).withColumn("daily_revenue", from_micros("revenue_micros", "rest"))
 
 
 def daily_revenue(store: Store, as_of, days: int | None = 90) -> DataFrame:
@@ -103,20 +103,31 @@ def daily_revenue(store: Store, as_of, days: int | None = 90) -> DataFrame:
         "sale_date", "product_id", "product_name", "sku", "daily_revenue")
 
 
+def revenue_moments(daily: DataFrame) -> DataFrame:
+    """Per product: mean and sample deviation of ``daily_revenue`` (``mean``, ``std``), where there is any spread.
+
+    Whole micro-units are summed exactly.  Where a product has finer prices, its moments are those of
+    the revenue itself, and a spread that rounding alone can make counts as none.
+    """
+    m, revenue = F.col("revenue_micros").cast("decimal(38,0)"), F.col("daily_revenue")
+    sums = daily.groupBy("product_id").agg(
+        F.count("*").alias("n"), F.sum("revenue_micros").alias("s1"), F.sum(m * m).alias("s2"),
+        F.bool_or(F.col("rest") != 0).alias("finer"), F.avg(revenue).alias("average"), F.stddev_samp(revenue).alias("spread"))
+    mean, std = exact_moments(F.col("n"), F.col("s1"), F.col("s2"), float(MICROS))
+    spread = F.when(F.col("spread") > F.abs("average") * 1e-9, F.col("spread")).otherwise(0.0)
+    return sums.where(F.col("n") >= 2).select(
+        "product_id", F.when(F.col("finer"), F.col("average")).otherwise(mean).alias("mean"),
+        F.when(F.col("finer"), spread).otherwise(std).alias("std")).where(F.col("std") > 0)
+
+
 def scored_days(store: Store, as_of, days: int | None = 90) -> DataFrame:
     """Product days with the z-score of their revenue among the product's days with sales.
 
-    A product has at most one row per calendar day, so the per-product window is
-    bounded by the length of the history, whatever the product's share of lines.
+    Moments are taken over product days, far fewer than lines, and joined back to them.
     """
     daily = daily_revenue_by_id(store, as_of, days)
-    w = Window.partitionBy("product_id")
-    m = F.col("revenue_micros")
-    sums = daily.select("*", F.count("*").over(w).alias("n"), F.sum(m).over(w).alias("s1"),
-                        F.sum(m.cast("decimal(38,0)") * m.cast("decimal(38,0)")).over(w).alias("s2"))
-    mean, std = exact_moments(F.col("n"), F.col("s1"), F.col("s2"), float(MICROS))
-    stats = sums.where(F.col("n") >= 2).select("*", mean.alias("mean"), std.alias("std")).where(F.col("std") > 0)
-    return stats.withColumn("z_score", (F.col("daily_revenue") - F.col("mean")) / F.col("std"))
+    return daily.join(revenue_moments(daily), "product_id").withColumn(
+        "z_score", (F.col("daily_revenue") - F.col("mean")) / F.col("std"))
 
 
 def sales_spikes_from_scored(scored: DataFrame, store: Store, threshold: float) -> DataFrame:

@@ -88,15 +88,17 @@ def top_products_range(store: Store, first: dt.date | str, last: dt.date | str,
                       round_scaled_even("revenue", 2).alias("revenue"))
 
 
-def top_products_by_day(store: Store, first: dt.date | str, last: dt.date | str, k: int = 10) -> DataFrame:
-    """The ``k`` best sellers of every day in the range.
+def top_products_by_day(store: Store, first: dt.date | str, last: dt.date | str, k: int = 10,
+                        lines: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best sellers of every day in the range; ``lines`` are its order lines where they are at hand.
 
     ``row_number() <= k`` over a window per day is planned with a partial
     window-group limit before the shuffle, so each map task ships at most ``k``
     rows per day and no day's products ever gather in one task whole.
     """
-    lines = items_with_orders(store, _range_orders(store, first, last)).withColumn("sale_date", sale_date())
-    totals = product_totals(lines, store, keys=("sale_date",))
+    if lines is None:
+        lines = items_with_orders(store, _range_orders(store, first, last))
+    totals = product_totals(lines.withColumn("sale_date", sale_date()), store, keys=("sale_date",))
     w = Window.partitionBy("sale_date").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(F.col("sale_date").alias("report_date"), F.col("rank").cast("int").alias("rank"),
@@ -137,14 +139,17 @@ def revenue_audit(store: Store) -> DataFrame:
 
 
 def sales_report_backfill(store: Store, first: dt.date | str, last: dt.date | str,
-                          as_of: dt.datetime | str) -> DataFrame:
+                          as_of: dt.datetime | str, lines: DataFrame | None = None) -> DataFrame:
     """The daily summary row for every date of the range, empty days included.
 
+    ``lines`` are the range's order lines with known products, where they are at hand.
+
     Lines are first reduced to one row per (day, order) on the join's own
     partitioning by order id, then to one row per day; the calendar of the range
     is generated from its bounds, so every date gets a row.
     """
-    lines = with_known_product(items_with_orders(store, _range_orders(store, first, last)), store)
+    if lines is None:
+        lines = with_known_product(items_with_orders(store, _range_orders(store, first, last)), store)
     per_order = (lines.groupBy("order_id", sale_date().alias("report_date"))
                  .agg(F.sum(line_micros()).alias("revenue"), F.sum(line_rest()).alias("rest")))
     per_day = per_order.groupBy("report_date").agg(from_micros(F.sum("revenue"), F.sum("rest")).alias("revenue"),

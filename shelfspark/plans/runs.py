@@ -12,7 +12,7 @@ from shelfspark.operators import anomalies, approx, backtest, baskets, forecast,
 from shelfspark.plans import jobs
 from shelfspark.session import scratch_path
 from shelfspark.sources import curate, feed
-from shelfspark.schemas import ORDER_ITEMS
+from shelfspark.schemas import ORDER_ITEMS, SHOP_ORDERS
 from shelfspark.streaming import anomaly_alerts as anomaly_alert_stream
 from shelfspark.streaming import daily_revenue as daily_revenue_stream
 from shelfspark.streaming import low_stock as low_stock_stream
@@ -208,7 +208,8 @@ def run_feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_feed_response_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.feed_response_status(_feed(spark, data_dir))
+    """Outcome of every stored response, from a run that also writes the quarantine."""
+    return jobs.feed_validation(_feed(spark, data_dir), _out(spark, "feed_validation"), P.AS_OF).tables["status"]
 
 
 def run_missing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +270,11 @@ def run_demand_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.demand_forecast(store, P.AS_OF, P.LOOKBACK_DAYS, P.HORIZON, P.WINDOW)
 
 
+def run_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    result = jobs.demand_model_report(load_store(spark, data_dir), _out(spark, "demand_model"), P.AS_OF, P.HORIZON)
+    return result.tables["demand_model"]
+
+
 def run_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     result = jobs.purchase_plan(load_store(spark, data_dir), _out(spark, "purchase_plan"), P.AS_OF, P.LOOKBACK_DAYS,
                                 P.HORIZON)
@@ -332,14 +338,18 @@ def run_low_stock_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  P.LOW_STOCK_THRESHOLD)
 
 
+def _arriving(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Order lines and order headers as streams."""
+    return (low_stock_stream.read_stream(spark, table_path(data_dir, "order_items"), ORDER_ITEMS),
+            low_stock_stream.read_stream(spark, table_path(data_dir, "shop_orders"), SHOP_ORDERS))
+
+
 def run_daily_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, "daily_revenue_stream")
-    items = low_stock_stream.read_stream(spark, table_path(data_dir, "order_items"), ORDER_ITEMS)
-    query = daily_revenue_stream.start_daily_revenue_stream(items, lambda: read_table(spark, data_dir, "shop_orders"),
-                                                            lambda: read_table(spark, data_dir, "products"), out,
-                                                            f"{out}/_checkpoint", trigger={"availableNow": True})
+    query = daily_revenue_stream.start_daily_revenue_stream(*_arriving(spark, data_dir), out, f"{out}/_checkpoint",
+                                                            trigger={"availableNow": True})
     query.awaitTermination()
-    return daily_revenue_stream.read_daily_revenue(spark, out)
+    return daily_revenue_stream.read_daily_revenue(spark, out, read_table(spark, data_dir, "products"))
 
 
 # --- history-wide figures ---------------------------------------------------------------------------
@@ -359,10 +369,7 @@ def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_anomaly_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out(spark, "anomaly_alert_stream")
-    items = low_stock_stream.read_stream(spark, table_path(data_dir, "order_items"), ORDER_ITEMS)
-    query = anomaly_alert_stream.start_anomaly_alert_stream(items, lambda: read_table(spark, data_dir, "shop_orders"),
-                                                            lambda: read_table(spark, data_dir, "products"), out,
-                                                            f"{out}/_checkpoint", P.Z_THRESHOLD,
-                                                            trigger={"availableNow": True})
+    query = anomaly_alert_stream.start_anomaly_alert_stream(*_arriving(spark, data_dir), out, f"{out}/_checkpoint",
+                                                            P.Z_THRESHOLD, trigger={"availableNow": True})
     query.awaitTermination()
-    return anomaly_alert_stream.read_alerts(spark, out)
+    return anomaly_alert_stream.read_alerts(spark, out, read_table(spark, data_dir, "products"))

@@ -9,8 +9,9 @@ the round trip and cuts the lineage of anything built on them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfspark.functions.temporal import as_date
+from shelfspark.functions.temporal import as_date, date_lit
 from shelfspark.schemas import ANOMALY_COLUMNS
 
 
@@ -29,11 +30,31 @@ def write_report(out_dir: str, report: str, day, tables: dict[str, DataFrame]) -
     return {name: write_table(df, f"{folder}/{name}") for name, df in tables.items()}
 
 
-def write_partitioned_days(df: DataFrame, path: str, day_column: str) -> DataFrame:
-    """Write ``df`` partitioned by ``day_column``, replacing only the days present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(day_column).parquet(path))
-    return df.sparkSession.read.parquet(path)
+def clear_table(spark: SparkSession, path: str) -> None:
+    """Where an earlier run left a table at ``path``, overwrite it with one that has no rows and no files."""
+    fs, folder, _ = _fs(spark, path)
+    if fs.exists(folder):
+        nothing = spark.createDataFrame([], "value int, part int")
+        nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(path)
+
+
+def day_folder(out_dir: str, day) -> str:
+    """Folder of the backfilled daily report of ``day``."""
+    return f"{out_dir.rstrip('/')}/sales_report_daily/report_date={as_date(day).isoformat()}"
+
+
+def write_days(df: DataFrame, out_dir: str, table: str, first, last, empty_days) -> DataFrame:
+    """Write ``df`` as ``table`` into the report folder of each ``report_date``, and return the range read back.
+
+    Days of ``df`` replace what is there, and so do ``empty_days``, which have no rows.
+    """
+    spark, base = df.sparkSession, f"{out_dir.rstrip('/')}/sales_report_daily"
+    (df.withColumn("table", F.lit(table)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_date", "table").parquet(base))
+    for day in empty_days:
+        clear_table(spark, f"{day_folder(out_dir, day)}/table={table}")
+    stored = spark.read.schema(df.withColumn("table", F.lit(table)).schema).option("basePath", base).parquet(base)
+    return stored.where((F.col("table") == table) & F.col("report_date").between(date_lit(first), date_lit(last))).select(df.columns)
 
 
 def _fs(spark: SparkSession, path: str):

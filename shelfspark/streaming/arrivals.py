@@ -1,49 +1,21 @@
-"""Order lines of a micro-batch matched to orders and products that may arrive later than they do.
+"""Order lines as a stream, each joined to its order, whichever of the two arrives first.
 
-A stream joined to a static table keeps the files it found when it started, so it would
-miss every order placed since.  Here each micro-batch is matched to the tables as they are
-at that moment.  Lines whose order or product is not there yet wait in a table of their own
-and are tried again with the next batch.
+Lines and orders are both streams.  Spark keeps what has arrived of each in its state store,
+by order id: a line that comes before its order waits there, and an order that arrives alone
+releases its lines.  A micro-batch looks up the orders of its own rows only.  Since a line may
+follow its order at any time, nothing is dropped from the state; on a cluster keep it on disk with
+the RocksDB state store, as :func:`shelfspark.session.build_session` sets it.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.schemas import ORDER_ITEMS
 
 
-def latest_before(spark: SparkSession, path: str, batch_id: int, schema) -> DataFrame:
-    """The newest complete ``version=<n>`` folder below ``path`` with n < ``batch_id``; empty if there is none."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            m = re.fullmatch(r"version=(\d+)", status.getPath().getName())
-            if m and int(m.group(1)) < batch_id and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(),
-                                                                                             "_SUCCESS")):
-                versions.append(int(m.group(1)))
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/version={max(versions)}")
-
-
-def matched_lines(items: DataFrame, orders: DataFrame, products: DataFrame, waiting: str, batch_id: int) -> DataFrame:
-    """The lines of this batch and of earlier ones whose order and product are known, with order_date.
-
-    The others are written to ``waiting`` as this batch's version, so a batch that is
-    replayed starts from the same lines and replaces what it left before.
-    """
-    columns = ORDER_ITEMS.fieldNames()
-    lines = items.select(columns).unionByName(latest_before(items.sparkSession, waiting, batch_id, ORDER_ITEMS))
-    o = orders.select(F.col("id").alias("order_id"), "order_date")
-    p = products.select(F.col("id").alias("product_id"), F.lit(True).alias("in_catalog"))
-    found = lines.join(o, "order_id", "left").join(p, "product_id", "left")
-    known = F.col("order_date").isNotNull() & F.col("in_catalog").isNotNull()
-    found.where(~known).select(columns).write.mode("overwrite").parquet(f"{waiting}/version={batch_id}")
-    return found.where(known).select(*columns, "order_date")
+def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The columns of ``items`` and the order_date, once per line, as soon as both sides are there."""
+    placed = orders.select(F.col("id").alias("order_id"), "order_date")
+    return items.join(placed, "order_id").select(*ORDER_ITEMS.fieldNames(), "order_date")

@@ -1,46 +1,44 @@
-"""Revenue and units per product and sale day, kept up to date as order lines arrive.
+"""Revenue and units per product and sale day, kept up to date as orders and their lines arrive.
 
-Each micro-batch is matched to the orders and products known by then; lines that come before
-their order wait for it (see :mod:`shelfspark.streaming.arrivals`).  What a batch counts is
-written as sums per sale date and product to its own ``batch_id`` folder, and the table is
-the sum over all batches, so a line for an old date updates that date and a replayed batch
-replaces its own sums.  Money is summed in whole micro-units, so totals are exact.
+Each micro-batch adds its sums to a table with one row per product and sale date
+(:mod:`shelfspark.streaming.keyed_sums`), so a line for an old date updates that date.  Lines of
+products that the catalog lacks are kept too and show once the product is there.  Money is summed in
+whole micro-units, so totals are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.numeric import from_micros, line_micros, line_rest
 from shelfspark.operators.lines import sale_date
-from shelfspark.streaming.arrivals import matched_lines
-from shelfspark.streaming.sinks import read_batches, write_batch
+from shelfspark.streaming.arrivals import lines_with_orders
+from shelfspark.streaming.keyed_sums import KeyedSums
+
 
-COLUMNS = ["sale_date", "product_id", "units_sold", "revenue"]
+def _table(out_dir: str) -> KeyedSums:
+    return KeyedSums(f"{out_dir.rstrip('/')}/daily_revenue", {"product_id": "long", "sale_date": "date"},
+                     {"units_sold": "long", "revenue_micros": "long", "rest": "double"})
 
 
-def start_daily_revenue_stream(items_stream: DataFrame, read_orders: Callable[[], DataFrame],
-                               read_products: Callable[[], DataFrame], out_dir: str, checkpoint: str,
+def start_daily_revenue_stream(items: DataFrame, orders: DataFrame, out_dir: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
-    """``read_orders`` and ``read_products`` open their tables anew for every micro-batch."""
-    out = out_dir.rstrip("/")
+    """``items`` and ``orders`` are streams of order lines and order headers."""
+    table = _table(out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = matched_lines(batch, read_orders(), read_products(), f"{out}/waiting", batch_id)
-        write_batch(lines.groupBy(sale_date(), "product_id").agg(
+        table.add(batch.groupBy("product_id", sale_date()).agg(
             F.sum(F.col("quantity").cast("long")).alias("units_sold"),
-            F.sum(line_micros()).alias("revenue_micros"), F.sum(line_rest()).alias("rest")), f"{out}/sums", batch_id)
+            F.sum(line_micros()).alias("revenue_micros"), F.sum(line_rest()).alias("rest")), batch_id)
 
-    writer = items_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = lines_with_orders(items, orders).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 
-def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current table: units and revenue of every sale date and product over all batches."""
-    return read_batches(spark, f"{out_dir.rstrip('/')}/sums").groupBy("sale_date", "product_id").agg(
-        F.sum("units_sold").cast("long").alias("units_sold"),
-        from_micros(F.sum("revenue_micros"), F.sum("rest")).alias("revenue"))
+def read_daily_revenue(spark: SparkSession, out_dir: str, products: DataFrame) -> DataFrame:
+    """The current table: sale_date, product_id, units_sold and revenue of all products in the catalog."""
+    known = products.select(F.col("id").alias("product_id"))
+    return _table(out_dir).read(spark).join(known, "product_id", "left_semi").select(
+        "sale_date", "product_id", "units_sold", from_micros("revenue_micros", "rest").alias("revenue"))

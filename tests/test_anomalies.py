@@ -11,16 +11,26 @@ AS_OF = dt.datetime(2024, 3, 2)
 
 
 def test_high_quantity_line(spark):
-    store = store_from_lines(spark, daily_series(1, [5] * 29 + [500]))
-    rows = anomalies.high_quantity_orders(store, AS_OF, None, 2.0).collect()
-    assert [r.order_id for r in rows] == [30]
-    z = anomalies.group_zscore(store, AS_OF, None).where("quantity = 500").first()
-    assert z.mean_quantity == pytest.approx(21.5)
-    assert z.std_quantity == pytest.approx(90.374222, abs=1e-6)
-    assert z.z_score == pytest.approx(5.294651, abs=1e-6)
-    flat = store_from_lines(spark, daily_series(1, [5] * 30))
-    assert anomalies.high_quantity_orders(flat, AS_OF, None, 3.0).count() == 0
-    assert anomalies.sales_spikes(flat, AS_OF, None, 3.0).count() == 0
+    # 24 lines of 1 to 4 units and one of 61: mean 4.84, sum of squared differences 3315.36.
+    store = store_from_lines(spark, daily_series(6, [1, 2, 3, 4] * 6 + [61]))
+    rows = anomalies.high_quantity_orders(store, AS_OF, None, 4.0).collect()
+    assert [r.order_id for r in rows] == [25]
+    z = anomalies.group_zscore(store, AS_OF, None).where("quantity = 61").first()
+    assert z.mean_quantity == pytest.approx(4.84)
+    assert z.std_quantity == pytest.approx((3315.36 / 24) ** 0.5)
+    assert z.z_score == pytest.approx(56.16 / (3315.36 / 24) ** 0.5)
+    flat = store_from_lines(spark, daily_series(6, [8] * 17))
+    assert anomalies.high_quantity_orders(flat, AS_OF, None, 1.0).count() == 0
+    assert anomalies.sales_spikes(flat, AS_OF, None, 1.0).count() == 0
+
+
+@pytest.mark.parametrize("price", [0.4, 0.0000004, 0.00000000031])
+def test_spikes_are_found_at_any_price(spark, price):
+    store = store_from_lines(spark, daily_series(6, [20] * 12 + [100] + [20] * 9, price=price))
+    [spike] = anomalies.sales_spikes(store, AS_OF, None, 3.0).collect()
+    assert spike.sale_date == dt.date(2024, 1, 13) and spike.z_score == pytest.approx(21 / 22 ** 0.5)
+    flat = store_from_lines(spark, daily_series(6, [20] * 22, price=price))
+    assert anomalies.sales_spikes(flat, AS_OF, None, 0.5).count() == 0
 
 
 @pytest.mark.parametrize("n,flagged", [(10, 0), (11, 1)])

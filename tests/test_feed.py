@@ -64,6 +64,25 @@ def test_whole_body_must_be_one_value(spark, body, outcome):
     assert feed.feed_response_status(feed_from_bodies(spark, [body])).first().outcome == outcome
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    made_up = feed_from_bodies(spark, ['[{"id": 1, "id": 2, "stockQuantity": 3}]'])
+    assert feed.feed_response_status(made_up).first().outcome == "ok"
+    assert [(r.id, r.stock_quantity) for r in feed.feed_products(made_up).collect()] == [(2, 3)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_one_parse_yields_records_and_quarantine(spark):
+    bodies = [MAIN, "<html>", "[]", '{"data": 1}', '[{"id": 1}, 5]']
+    found = feed.read_responses(feed_from_bodies(spark, bodies))
+    for table in (found, feed.feed_products(feed_from_bodies(spark, bodies))):
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+    bad = feed.quarantined(found).orderBy("response_id").collect()
+    assert [(r.response_id, r.outcome, r.body) for r in bad] == [
+        (2, "invalid_json", "<html>"), (3, "empty", "[]"), (4, "unexpected_shape", '{"data": 1}')]
+    assert found.where("position is not null").count() == 9 and found.where("is_object").count() == 8
+
+
 def test_any_fraction_is_invalid(spark):
     body = '[{"id": 1, "stockQuantity": 7.00000000001}, {"id": 2, "stockQuantity": 7.000}, {"id": 3, "stockQuantity": 2e1}]'
     found = {r.id: (r.stock_quantity, r.stock_issue) for r in feed.feed_products(feed_from_bodies(spark, [body])).collect()}

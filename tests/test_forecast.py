@@ -18,15 +18,14 @@ def _models(spark, values, window=7, horizon=7):
 
 
 @pytest.mark.parametrize("values,window,expected", [
-    ([5] * 20, 7, 5.0), ([1000] + [2] * 10, 7, 2.0), ([4, 6], 7, 5.0), ([42], 7, 42.0), ([1, 2, 3, 99], 1, 99.0)])
+    ([3, 9] * 8, 4, 6.0), ([640, 1] + [8] * 9, 7, 8.0), ([13, 4], 7, 8.5), ([17], 7, 17.0), ([6, 2, 31], 1, 31.0)])
 def test_moving_average(spark, values, window, expected):
     assert _models(spark, values, window)[0].sma == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("values,horizon,expected", [
-    (list(range(1, 15)), 7, [15.0, 16.0, 17.0, 18.0, 19.0, 20.0, 21.0]),
-    ([10] * 20, 5, [10.0] * 5), (list(range(1, 20)), 3, [20.0, 21.0, 22.0]),
-    ([100, 50, 10, 2, 1], 5, [0.0] * 5), ([7], 4, [7.0] * 4), ([1, 3], 3, [5.0, 7.0, 9.0]), ([-3], 2, [-3.0, -3.0])])
+    (list(range(4, 40, 3)), 4, [40.0, 43.0, 46.0, 49.0]), ([6] * 11, 3, [6.0] * 3),
+    ([81, 40, 9], 3, [0.0] * 3), ([12], 2, [12.0] * 2), ([2, 7], 3, [12.0, 17.0, 22.0]), ([-3], 2, [-3.0, -3.0])])
 def test_trend(spark, values, horizon, expected):
     assert _models(spark, values, horizon=horizon)[1] == expected
 
@@ -59,13 +58,11 @@ def test_gap_fill_and_shared_calendar(spark):
 
 def test_forecast_rows_and_dates(spark):
     lines = []
-    for p in (1, 2, 3):
-        lines += daily_series(p, [2 * p] * 14, first_order=100 * p)
-    store = store_from_lines(spark, lines)
-    rows = forecast.demand_forecast(store, AS_OF, None).collect()
-    assert len(rows) == 21
-    assert all(r.forecast_date > AS_OF.date() for r in rows)
-    assert all(r.recommended_reorder == pytest.approx(2 * r.product_id) for r in rows)
+    for p, units in ((11, 3), (12, 5)):
+        lines += daily_series(p, [units] * 9, first_order=100 * p)
+    rows = forecast.demand_forecast(store_from_lines(spark, lines), AS_OF, None, horizon=4).collect()
+    assert sorted((r.product_id, r.forecast_date.day, round(r.recommended_reorder, 9)) for r in rows) == [
+        (p, day, units) for p, units in ((11, 3), (12, 5)) for day in (2, 3, 4, 5)]
 
 
 def test_backtest_equals_forecast_replayed_per_origin(spark, sf0001):

@@ -8,6 +8,7 @@ from shelfspark.operators import anomalies
 from shelfspark.schemas import ORDER_ITEMS, PRODUCTS, SHOP_ORDERS
 from shelfspark.sources.store import load_store
 from shelfspark.streaming import anomaly_alerts, daily_revenue
+from shelfspark.streaming.keyed_sums import KeyedSums
 from shelfspark.streaming.low_stock import read_stream
 
 
@@ -25,13 +26,13 @@ def test_alert_stream_in_one_batch_equals_full_history_detectors(spark, sf0001):
     out = tempfile.mkdtemp(prefix="alerts-out-", dir="/tmp")
 
     def run():
-        stream = read_stream(spark, src, ORDER_ITEMS)
-        q = anomaly_alerts.start_anomaly_alert_stream(stream, lambda: store.orders, lambda: store.products, out,
+        orders = read_stream(spark, os.path.join(sf0001, "shop_orders.parquet"), SHOP_ORDERS)
+        q = anomaly_alerts.start_anomaly_alert_stream(read_stream(spark, src, ORDER_ITEMS), orders, out,
                                                       f"{out}/_checkpoint", 3.0, {"availableNow": True})
         q.awaitTermination()
 
     run()
-    got = anomaly_alerts.read_alerts(spark, out)
+    got = anomaly_alerts.read_alerts(spark, out, store.products)
     as_of = dt.datetime(2027, 1, 1)
     hq = {(r.order_id, r.product_id, r.quantity) for r in anomalies.high_quantity_orders(store, as_of, None).collect()}
     sp = {(r.product_id, r.sale_date) for r in anomalies.sales_spikes(store, as_of, None).collect()}
@@ -48,16 +49,16 @@ def test_daily_revenue_stream_over_two_arrivals_and_a_restart(spark, sf0001):
     out = tempfile.mkdtemp(prefix="rev-out-", dir="/tmp")
 
     def run():
-        stream = read_stream(spark, src, ORDER_ITEMS, max_files_per_trigger=1)
-        q = daily_revenue.start_daily_revenue_stream(stream, lambda: store.orders, lambda: store.products, out,
-                                                     f"{out}/_checkpoint", {"availableNow": True})
+        orders = read_stream(spark, os.path.join(sf0001, "shop_orders.parquet"), SHOP_ORDERS)
+        q = daily_revenue.start_daily_revenue_stream(read_stream(spark, src, ORDER_ITEMS, max_files_per_trigger=1), orders,
+                                                     out, f"{out}/_checkpoint", {"availableNow": True})
         q.awaitTermination()
 
     chunks[0].coalesce(1).write.mode("append").parquet(src)
     run()
     chunks[1].coalesce(1).write.mode("append").parquet(src)
     run()
-    got = sorted(map(tuple, daily_revenue.read_daily_revenue(spark, out).collect()))
+    got = sorted(map(tuple, daily_revenue.read_daily_revenue(spark, out, store.products).collect()))
     o = store.orders.select(F.col("id").alias("order_id"), F.to_date("order_date").alias("sale_date"))
     p = store.products.select(F.col("id").alias("product_id"))
     lines = store.items.join(o, "order_id").join(p, "product_id")
@@ -82,16 +83,37 @@ def test_lines_and_orders_that_arrive_while_the_stream_runs(spark):
     add(orders, [(1, noon, 2.0, "paid", None)], SHOP_ORDERS)
     add(src, [(1, 1, 1, 1, 2.0), (2, 2, 1, 10, 2.0)], ORDER_ITEMS)
     query = daily_revenue.start_daily_revenue_stream(
-        read_stream(spark, src, ORDER_ITEMS), lambda: spark.read.schema(SHOP_ORDERS).parquet(orders), lambda: products,
-        out, f"{out}/_checkpoint", {"processingTime": "0 seconds"})
-    try:
+        read_stream(spark, src, ORDER_ITEMS), read_stream(spark, orders, SHOP_ORDERS), out, f"{out}/_checkpoint",
+        {"processingTime": "0 seconds"})
+
+    def current():
         query.processAllAvailable()
-        assert [r.units_sold for r in daily_revenue.read_daily_revenue(spark, out).collect()] == [1]
+        return [(r.units_sold, r.revenue) for r in daily_revenue.read_daily_revenue(spark, out, products).collect()]
+
+    try:
+        assert current() == [(1, 2.0)]
         add(orders, [(2, noon, 20.0, "paid", None), (3, noon, 200.0, "paid", None)], SHOP_ORDERS)
+        assert current() == [(11, 22.0)]  # the order has released its line
         add(src, [(3, 3, 1, 100, 2.0)], ORDER_ITEMS)
-        query.processAllAvailable()
-        add(src, [(4, 3, 1, 1000, 2.0)], ORDER_ITEMS)
-        query.processAllAvailable()
+        assert current() == [(111, 222.0)]
+        add(src, [(4, 3, 1, 1000, 2.0), (5, 3, 7, 5, 1.0)], ORDER_ITEMS)  # product 7 is not in the catalog
+        assert current() == [(1111, 2222.0)]
     finally:
         query.stop()
-    assert [(r.units_sold, r.revenue) for r in daily_revenue.read_daily_revenue(spark, out).collect()] == [(1111, 2222.0)]
+
+
+def test_keyed_sums_keep_one_row_per_key_and_survive_a_replay(spark):
+    table = KeyedSums(tempfile.mkdtemp(prefix="sums-", dir="/tmp") + "/t", {"k": "long", "d": "long"}, {"n": "long"}, 4)
+
+    def add(batch_id, *rows):
+        return sorted(map(tuple, table.add(spark.createDataFrame(rows, "k long, d long, n long"), batch_id).collect()))
+
+    add(0, *((k, d, 1) for k in range(20) for d in range(3)))
+    for batch_id in range(1, 6):
+        add(batch_id, (3, 0, 10), (4, 9, 1))
+        replayed = add(batch_id, (3, 0, 10), (4, 9, 1))
+    assert (3, 0, 51) in replayed and (4, 9, 5) in replayed
+    rows = table.read(spark).collect()
+    assert len(rows) == len({r[:2] for r in rows}) == 61 and sum(r.n for r in rows) == 60 + 55
+    stored = spark.read.parquet(table.path)
+    assert stored.count() < 2 * len(rows) and stored.select("version").distinct().count() <= 3
