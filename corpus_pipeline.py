@@ -39,7 +39,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes its words, to the nearest whole number."""
     times = F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int"))
     copies = mix_sources(docs).groupBy("doc_id").agg(times.alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return rows.join(copies, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,15 +8,34 @@ tokenizer itself, which also finds special strings inside it.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
-from shelfspark.llm.text_arrays import Chunk, Words
+from shelfspark.llm.text_arrays import Chunk, Words, chunks, words
 
 #: Words held by one worker process; beyond that it starts anew.
 HELD_WORDS = 1_000_000
 
 
+#: Text in which every way of cutting that this module relies on occurs.
+_CUTS = "one two  Three,four five. six\tseven\n\neight; 9 10! (a) b) 5%, c$ d& e* f# g: h? é, ñ ü"
+
+
+def read_tokenizer(path: str) -> str:
+    """The tokenizer file at ``path``; a ValueError where its tokens reach over the places at which words are cut."""
+    text = Path(path).read_text(encoding="utf-8")
+    tokenizer = WordPieces(text)
+    [chunk] = chunks(pa.array([_CUTS]))
+    found = words(chunk, cut=True)
+    number = tokenizer.numbers(chunk, found)
+    ids = [i for a, n in zip(tokenizer.start[number], tokenizer.size[number]) for i in tokenizer.ids[a:a + n].tolist()]
+    if ids != tokenizer.tokenizer.encode(_CUTS, add_special_tokens=False).ids:
+        raise ValueError(f"{path}: tokens of this tokenizer span white space or punctuation, so words cannot be encoded apart")
+    return text
+
+
 class WordPieces:
     """Ids of word ``i`` are ``ids[start[i]:start[i] + size[i]]``."""
 

@@ -20,7 +20,8 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish.  Texts in other languages show theirs
+#: by using the same short words again and again.
 STOP_WORDS = ("the", "of", "and", "to", "in", "that", "is", "der", "die", "und", "den", "das", "ist", "zu",
               "le", "la", "les", "et", "des", "est", "une", "de", "que", "el", "los", "y", "en", "una", "un")
 
@@ -69,17 +70,22 @@ def measures(documents: DataFrame) -> DataFrame:
         filter(sequence(1, greatest(size(exact) - 1, 1)), i -> exact[i].run = exact[i - 1].run),
         i -> array(exact[i - 1].place, exact[i].place)))))"""))
     n_words = F.col("n_words")
+    short = again.withColumn("short", F.expr(f"""transform(
+        filter(words, w -> length(w) <= {max(map(len, STOP_WORDS))} and w rlike '^[\\\\p{{L}}\\\\p{{M}}]+$'), w -> lower(w))"""))
+    stop_words = F.greatest(F.size(F.filter("short", lambda w: w.isin(*STOP_WORDS))),
+                            F.size("short") - F.size(F.array_distinct("short")))
     word_chars = F.length(F.array_join("words", "")).cast("long")
     n_symbols = _count(F.col("t"), SYMBOLS)
-    return again.select(
+    upper = _count(F.col("t"), "A-Z")
+    return short.select(
         "row", "n_words", word_chars.alias("word_chars"), n_symbols.alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""aggregate(transform(again, (x, i) -> if(i < size(again) - 1,
             least(3L, cast(again[least(i + 1, size(again) - 1)] - x as long)), 3L)), 0L, (a, b) -> a + b)""").alias("n_repeat_words"),
         _ratio(word_chars, n_words).alias("word_length"),
         _ratio(n_symbols, n_words).alias("symbols_per_word"),
-        _ratio(_count(F.col("t"), "A-Z"), word_chars).alias("upper_case_share"),
-        _ratio(F.size(F.filter("words", lambda w: w.isin(*STOP_WORDS))), n_words).alias("stop_word_share"),
+        _ratio(upper, upper + _count(F.col("t"), "a-z")).alias("upper_case_share"),
+        _ratio(stop_words, n_words).alias("stop_word_share"),
         _ratio(F.size("lines") - F.size(F.array_distinct("lines")), F.size("lines")).alias("repeated_line_share"))
 
 

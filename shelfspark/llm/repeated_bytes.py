@@ -10,7 +10,8 @@ one, overlaps included.  Strings never cross documents and are judged on the inp
    A frequent line or phrase would gather very many different fragments around one
    anchor.  Anchors with many of them in a sample are therefore extended: strings with
    many bytes before the anchor by bytes before it, the others by bytes after it, and
-   again while many are left.  Equal strings still share the extended anchor.
+   again while many are left.  Equal strings still share the extended anchor.  An anchor that the
+   sample missed is found when its fragments are grouped, and extended in another pass.
 2. Anchors are grouped over the corpus.  One that occurs once has no repeats.  Of equal
    fragments all but the earliest are repeated as a whole, which each task settles for
    its own documents before anything is shuffled.
@@ -47,6 +48,8 @@ SHARD_BYTES = 4 << 20
 #: Text that is searched for frequent anchors, and how many different fragments one may have there.
 SAMPLE_BYTES = 16 << 20
 FREQUENT = 32
+#: Text around a single anchor that is too much to compare at once.
+CROWDED_BYTES = 16 << 20
 
 _RECORDS = {"anchor": "u8", "content": "u8", "doc": "i8", "start": "i4", "strings": "u1"}
 _RISING = ("doc",)
@@ -120,10 +123,10 @@ def _extended(sums: np.ndarray, found: _Fragments, frequent: np.ndarray) -> _Fra
     return found.where(np.argsort(found.start, kind="stable"))
 
 
-def _frequent_anchors(texts: DataFrame) -> np.ndarray:
+def _frequent_anchors(texts: DataFrame, sample_bytes: int) -> np.ndarray:
     """Sorted hashes of the anchors, extended ones included, with more than FREQUENT different fragments in a sample."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sample = texts.select("text").sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=1).toArrow()
+    sample = texts.select("text").sample(min(1.0, sample_bytes / max(size, 1)), seed=1).toArrow()
     found = [_anchored(chunk) for chunk in chunks(sample.column("text"))]
     frequent = np.zeros(0, np.uint64)
     while found:
@@ -183,18 +186,35 @@ def _fragment_writer(buckets: int, frequent: np.ndarray):
     return write
 
 
-def _settle_bucket(table: pa.Table) -> pa.Table:
-    """Repeated ranges (shard null), and the fragments that must be compared in a shard."""
+def _settler(crowded_bytes: int):
+    def settle(table: pa.Table) -> pa.Table:
+        return _settle_bucket(table, crowded_bytes)
+    return settle
+
+
+def _settle_bucket(table: pa.Table, crowded_bytes: int) -> pa.Table:
+    """Repeated ranges (shard null), and the fragments that must be compared in a shard.
+
+    Where more than ``crowded_bytes`` lie around one anchor, one row names it in ``crowded`` instead.
+    """
     columns, finished = read_bucket(table, _RECORDS, _RISING)
     keep, more = _equal_fragments(columns)
     doc, start, strings = (np.concatenate(x) for x in list(zip(finished, more))[1:])
     left = [c[keep] for c in columns]
     several = _repeated(left[0])
     anchor, *left = (left[i][several] for i in (0, 2, 3, 4))
-    shard = pa.array((table.column("bucket")[0].as_py() << 32) + _shards(anchor, left[2].astype(np.int64) + LENGTH - 1))
+    size = left[2].astype(np.int64) + LENGTH - 1
+    order, first, n = groups(anchor)
+    around = np.add.reduceat(size[order], first) if len(first) else size
+    crowded = anchor[order[first[around > crowded_bytes]]]
+    if len(crowded):
+        return pa.table({"doc_id": pa.nulls(len(crowded), pa.int64()), "start": pa.nulls(len(crowded), pa.int32()),
+                         "end": pa.nulls(len(crowded), pa.int32()), "shard": pa.nulls(len(crowded), pa.int64()), "crowded": crowded.view(np.int64)})
+    shard = pa.array((table.column("bucket")[0].as_py() << 32) + _shards(anchor, size))
     doc, start, strings = (np.concatenate(x) for x in zip((doc, start, strings), left))
     return pa.table({"doc_id": doc, "start": start, "end": start + strings.astype(np.int32) + np.int32(LENGTH - 1),
-                     "shard": pa.concat_arrays([pa.nulls(len(doc) - len(shard), pa.int64()), shard])})
+                     "shard": pa.concat_arrays([pa.nulls(len(doc) - len(shard), pa.int64()), shard]),
+                     "crowded": pa.nulls(len(doc), pa.int64())})
 
 
 def _shards(anchor: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -267,12 +287,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def cut_repeated_bytes(documents: DataFrame) -> DataFrame:
+def cut_repeated_bytes(documents: DataFrame, sample_bytes: int = SAMPLE_BYTES, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and kept (the remaining bytes)."""
     texts = doc_texts(documents)
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fragments = texts.mapInArrow(_fragment_writer(buckets, _frequent_anchors(texts)), schema(_RECORDS)).groupBy("bucket")
-    settled = staged(fragments.applyInArrow(_settle_bucket, "doc_id long, start int, end int, shard long"), "fragments")
+    frequent = _frequent_anchors(texts, sample_bytes)
+    while True:
+        fragments = texts.mapInArrow(_fragment_writer(buckets, frequent), schema(_RECORDS)).groupBy("bucket")
+        settled = staged(fragments.applyInArrow(_settler(crowded_bytes), "doc_id long, start int, end int, shard long, crowded long"),
+                         "fragments")
+        # Anchors that the sample missed are extended too; there is at most one in crowded_bytes of text.
+        missed = settled.where("crowded is not null").select("crowded").distinct().toArrow().column("crowded").to_numpy()
+        if not len(missed):
+            break
+        frequent = np.union1d(frequent, missed.view(np.uint64))
     partly = settled.where("shard is not null").groupBy("doc_id").agg(
         *(F.collect_list(F.struct("start", "end", "shard")).getField(c).alias(f"{c}s") for c in ("start", "end", "shard")))
     shards = texts.join(partly, "doc_id").mapInArrow(_read_fragments, "shard long, doc_id long, start int, bytes binary")

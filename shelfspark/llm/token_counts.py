@@ -8,19 +8,18 @@ doc_id are left out, repeated rows are counted each, and other columns are ignor
 from __future__ import annotations
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfspark.llm.pieces import word_pieces
+from shelfspark.llm.pieces import read_tokenizer, word_pieces
 from shelfspark.llm.text_arrays import chunks, doc_texts, words
 
 
 def token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per document: doc_id, n_bytes and n_tokens by the ``tokenizers`` library's file, without added tokens."""
-    tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = read_tokenizer(tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = word_pieces(tokenizer)

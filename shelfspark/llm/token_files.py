@@ -18,7 +18,6 @@ left out, and rows that repeat a doc_id follow each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfspark.llm.pieces import word_pieces
+from shelfspark.llm.pieces import read_tokenizer, word_pieces
 from shelfspark.llm.staging import staged
 from shelfspark.llm.text_arrays import chunks, doc_texts, words
 
@@ -116,7 +115,7 @@ def _encoder(tokenizer: str, end_id: int):
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode every text, write the packed segments below ``spark.checkpoint.dir``, and return that table."""
-    tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = read_tokenizer(tokenizer_file)
     shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = doc_texts(documents).repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     return staged(ordered.mapInArrow(_encoder(tokenizer, end_id), SEGMENTS), "token_files")

@@ -48,3 +48,17 @@ def test_plain_text_is_kept_and_noise_is_not(make_documents):
         1: True, 2: False, 3: False, 4: False}
     assert [r[0] for r in judged(make_documents(rows)).where("kept").select("row.*").collect()] == [1]
     assert judged(make_documents([])).count() == 0
+
+
+def test_plain_text_in_other_languages_is_kept(make_documents):
+    # Written for this test: a market day, in Polish and in Russian.
+    polish = ("W sobotę rano na rynku było już dużo ludzi i trudno było znaleźć wolne miejsce. Stary sprzedawca stał przy wozie "
+              "i ważył jabłka, a jego wnuk liczył monety na skrzynce. Kiedy przyszedł deszcz, wszyscy schowali się pod dachem i "
+              "czekali, aż niebo znów się rozjaśni. Potem na placu zostały tylko kałuże i kilka liści kapusty, a my poszliśmy do "
+              "domu z pełnym koszem i z dobrą nowiną dla babci.")
+    russian = ("В субботу утром на рынке было уже много людей, и найти свободное место было трудно. Старый продавец стоял у телеги и "
+               "взвешивал яблоки, а его внук считал монеты на ящике. Когда начался дождь, все спрятались под крышей и ждали, пока "
+               "небо снова не станет светлым. Потом на площади остались только лужи и листья капусты, а мы пошли домой с полной "
+               "корзиной и с хорошей новостью для бабушки.")
+    found = judged(make_documents([(1, polish), (2, russian)])).select("row.doc_id", "base_failed", "kept").collect()
+    assert sorted(map(tuple, found)) == [(1, False, True), (2, False, True)]

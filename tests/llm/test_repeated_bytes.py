@@ -56,3 +56,14 @@ def test_a_frequent_line_is_spread_over_shards(make_documents, monkeypatch):
     assert found == brute_force(rows)
     compared = tables["fragments"].where("shard is not null").groupBy("shard").count().collect()
     assert max((r["count"] for r in compared), default=0) < 500
+
+
+def test_a_frequent_line_that_the_sample_misses(make_documents, monkeypatch):
+    rng = random.Random(6)
+    line = " ".join(sentence(rng, 40))[:95]
+    rows = [(d, " ".join(sentence(rng, 25)) + line + " ".join(sentence(rng, 25))) for d in range(600)]
+    passes, staged = [], module.staged
+    monkeypatch.setattr(module, "staged", lambda df, purpose: passes.append(purpose) or staged(df, purpose))
+    found = cut_repeated_bytes(make_documents(rows), sample_bytes=500, crowded_bytes=20_000)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()} == brute_force(rows)
+    assert passes.count("fragments") > 1

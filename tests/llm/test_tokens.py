@@ -66,3 +66,8 @@ def test_words_cut_before_punctuation_keep_their_ids(spark, tokenizer_file):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.n_tokens for r in token_counts(documents, tokenizer_file).collect()}
     assert got == {i: len(tokenizer.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+def test_tokenizers_that_join_words_are_refused(make_documents, tokenizer_file):
+    with pytest.raises(ValueError, match="cannot be encoded apart"):
+        token_counts(make_documents([(1, "a b")]), tokenizer_file.replace("word_bpe_49k", "byte_bpe_50k"))
