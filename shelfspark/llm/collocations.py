@@ -7,10 +7,11 @@ spaces and tabs, with A-Z in lower case.  A phrase is a run of words inside a pi
    (:mod:`shelfspark.llm.word_index`).  Words of different languages have different ids, so one
    index serves them all.
 2. Counts of words are summed over all shards, and every shard is told which of its own words
-   are frequent.  It answers with the counts of its two-word phrases of frequent words, and is
-   told in turn which of those are frequent.  What a shard is told is never more than it holds.
-3. Each shard then lists its phrases of up to five words that consist of frequent pairs, as text,
-   and their counts are summed.  Rare phrases, by far the most, are never shuffled as text.
+   are frequent.  It answers with the counts of its two-word phrases of frequent words, is told in
+   turn which of those are frequent, and so on for three words.  What a shard is told is never more
+   than it holds.
+3. Each shard then lists its phrases of up to five words that consist of frequent ones of three, as
+   text, and their counts are summed.  Rare phrases, by far the most, are never shuffled as text.
 4. The phrases that are frequent are scored: cut in two at its weakest place, a phrase scores
    ``1000 * f(phrase) * n / (f(first part) * f(rest))``, rounded down, ``n`` being all words of the
    language.  A phrase that occurs only inside one longer phrase is left out.
@@ -24,11 +25,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.packed import groups, pack, unpack
@@ -48,10 +50,14 @@ _READ = np.arange(256, dtype=np.uint8)
 _READ[65:91] += 32
 _READ[_BREAKS] = 10
 
+#: What shards are told the frequent ones of, by length.
+TOLD = ("words", "pairs", "triples")
+
 _INDEX = ("before binary, word_keys binary, word_langs binary, word_texts binary, word_ends binary,"
           " langs array<string>, lang_words array<long>")
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DEALT = "bucket long, shard long, before long, steps binary, counts binary"
 
 
@@ -101,13 +107,34 @@ class _Shard:
         del keys, opens, ids
         texts = [self.text[k] for k in distinct.tolist()]
         langs = np.array([self.lang_of[k] for k in distinct.tolist()], np.int32)
-        cells = [pack(transform(sequence)), distinct.tobytes(), pack(langs), b"".join(texts),
+        cells = [squeezed(transform(sequence)), distinct.tobytes(), pack(langs), b"".join(texts),
                  pack(np.cumsum([len(t) for t in texts]))]
         return pa.RecordBatch.from_arrays(
             [*(pa.array([c], pa.binary()) for c in cells), pa.array([list(self.langs)], pa.list_(pa.string())),
              pa.array([self.lang_words], pa.list_(pa.int64()))], names=[c.split()[0] for c in _INDEX.split(",")])
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """``values`` packed and compressed, with their packed length in front."""
+    raw = pack(values)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def restored(cell: bytes, dtype) -> np.ndarray:
+    return unpack(pa.decompress(memoryview(cell)[8:], int.from_bytes(cell[:8], "little"), "zstd"), dtype)
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows that hold a whole shard reach the Python workers a few at a time."""
+    before = spark.conf.get(_BATCH_BYTES, None)
+    spark.conf.set(_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES) if before is None else spark.conf.set(_BATCH_BYTES, before)
+
+
 def _lang_seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "little")
 
@@ -162,56 +189,53 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
 
 
-def _pair_keys(pairs: Phrases, word_keys: np.ndarray) -> np.ndarray:
-    return mix(word_keys[pairs.words[0] - 1] * np.uint64(0xD1342543DE82EF95) + word_keys[pairs.words[1] - 1])
-
+def _keys(phrases: Phrases, word_keys: np.ndarray) -> np.ndarray:
+    keys = word_keys[phrases.words[0] - 1]
+    for word in phrases.words[1:]:
+        keys = mix(keys * np.uint64(0xD1342543DE82EF95) + word_keys[word - 1])
+    return keys
 
-def _among(keys: np.ndarray, told: list[bytes] | None) -> np.ndarray:
-    """Mask of the ``keys`` that a shard was told."""
-    return np.isin(keys, np.frombuffer(b"".join(told or []), np.uint64))
 
+def _phrases(row: dict, longest: int) -> Iterator[tuple[Phrases, np.ndarray]]:
+    """The shard's phrases of one to ``longest`` words and their keys, longer ones only where their parts are wanted.
 
-def _frequent_words(row: dict, word_keys: np.ndarray) -> np.ndarray:
-    return np.append(False, _among(word_keys, row["words"]))
-
-
-def _count_words(buckets: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            counts = np.bincount(unpack(row["before"], np.int32))[1:]
-            yield _dealt(row["shard"], np.frombuffer(row["word_keys"], np.uint64), counts, buckets)
-    return count
-
-
-def _count_pairs(buckets: int):
+    Wanted are the phrases that the shard was told for their length, and all of a length it was told nothing about.
+    """
+    word_keys = np.frombuffer(row["word_keys"], np.uint64)
+    index = WordIndex(restored(row["before"], np.int32))
+    interval = None
+    for length in range(1, longest + 1):
+        if interval is None:
+            found, interval = index.single(np.append(False, np.ones(len(word_keys), bool)))
+        else:
+            found, interval = index.longer(interval, length)
+        keys = _keys(found, word_keys)
+        if length <= len(TOLD) and TOLD[length - 1] in row:
+            told = np.frombuffer(b"".join(row[TOLD[length - 1]] or []), np.uint64)
+            wanted = np.isin(keys, told)
+            interval = keep(interval, wanted)
+            found, keys = Phrases(found.words[:, wanted], found.count[wanted], found.first[wanted]), keys[wanted]
+        yield found, keys
+
+
+def _counted(length: int, buckets: int):
+    """Counts of the shard's phrases of ``length`` words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            word_keys = np.frombuffer(row["word_keys"], np.uint64)
-            index = WordIndex(unpack(row["before"], np.int32))
-            _, interval = index.single(_frequent_words(row, word_keys))
-            pairs, _ = index.longer(interval, 2)
-            yield _dealt(row["shard"], _pair_keys(pairs, word_keys), pairs.count, buckets)
+            *_, (found, keys) = _phrases(row, length)
+            yield _dealt(row["shard"], keys, found.count, buckets)
     return count
 
 
 def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Frequent words, frequent pairs, and the longer phrases made of them, with their counts in the shard."""
+    """The frequent phrases that the shard was told of, and the longer ones made of them, with their counts in the shard."""
     for row in _rows(batches):
-        word_keys = np.frombuffer(row["word_keys"], np.uint64)
         ends = unpack(row["word_ends"], np.int64)
         texts = pa.Array.from_buffers(pa.large_binary(), len(ends), [
             None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(row["word_texts"])])
         langs = pa.array(row["langs"], pa.string())
         lang_of = unpack(row["word_langs"], np.int32)
-        index = WordIndex(unpack(row["before"], np.int32))
-        found, interval = index.single(_frequent_words(row, word_keys))
-        for length in range(1, DEPTH + 1):
-            if length > 1:
-                found, interval = index.longer(interval, length)
-            if length == 2:
-                wanted = _among(_pair_keys(found, word_keys), row["pairs"])
-                interval = keep(found, interval, wanted)
-                found = Phrases(found.words[:, wanted], found.count[wanted], found.first[wanted])
+        for length, (found, _) in enumerate(_phrases(row, DEPTH), 1):
             phrase = pc.binary_join_element_wise(*(texts.take(pa.array(w - 1)) for w in found.words), pa.scalar(b" ", pa.large_binary()))
             yield pa.RecordBatch.from_arrays(
                 [langs.take(pa.array(lang_of[found.words[0] - 1])), phrase.cast(pa.large_string()).cast(pa.string()),
@@ -241,13 +265,15 @@ def frequent_phrases(documents: DataFrame, fewest: int = FEWEST) -> tuple[DataFr
     transforms = shards.select("shard", "before", "word_keys")
     n_words = shards.agg(F.sum(F.expr("aggregate(lang_words, 0L, (a, b) -> a + b)"))).first()[0] or 0
     buckets = n_words // BUCKET_KEYS + 1
-    frequent_words = _told(_asked(transforms, _count_words(buckets), _DEALT), fewest, "words")
-    frequent_pairs = _told(_asked(transforms, _count_pairs(buckets), _DEALT, frequent_words), fewest, "pairs")
-    listed = _asked(shards.drop("lang_words"), _list_phrases, "lang string, phrase string, size int, n long", frequent_words, frequent_pairs)
-    phrases = listed.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= fewest)
+    with _small_batches(documents.sparkSession):
+        told = []
+        for length, name in enumerate(TOLD, 1):
+            told.append(_told(_asked(transforms, _counted(length, buckets), _DEALT, *told), fewest, name))
+        listed = _asked(shards.drop("lang_words"), _list_phrases, "lang string, phrase string, size int, n long", *told)
+        phrases = staged(listed.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= fewest), "phrases")
     totals = shards.select(F.explode(F.arrays_zip("langs", "lang_words")).alias("x")).groupBy(
         F.col("x.langs").alias("lang")).agg(F.sum("x.lang_words").alias("n"))
-    return staged(phrases, "phrases"), totals
+    return phrases, totals
 
 
 def _part(start, length) -> F.Column:

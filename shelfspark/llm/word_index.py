@@ -88,7 +88,7 @@ class WordIndex:
         return Phrases(np.array(words).reshape(length, -1), count, first), interval
 
 
-def keep(phrases: Phrases, interval: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def keep(interval: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """``interval`` with the phrases outside the mask ``wanted`` taken out."""
     mask = np.append(wanted, False)
     return np.where(mask[interval], interval, np.int32(-1))
