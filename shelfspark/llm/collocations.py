@@ -10,13 +10,13 @@ spaces and tabs, with A-Z in lower case.  A phrase is a run of words inside a pi
    are frequent.  It answers with the counts of its two-word phrases of frequent words, is told in
    turn which of those are frequent, and so on for three words.  What a shard is told is never more
    than it holds.
-3. Each shard then lists its phrases of up to five words that consist of frequent ones of three, as
-   text, and their counts are summed.  Rare phrases, by far the most, are never shuffled as text.
+3. Frequent phrases of up to three words are written out by one shard each, with their totals.  Of
+   the longer ones that consist of them, each shard lists its own, and their counts are summed.  Rare phrases, by far the most, are never shuffled as text.
 4. The phrases that are frequent are scored: cut in two at its weakest place, a phrase scores
    ``1000 * f(phrase) * n / (f(first part) * f(rest))``, rounded down, ``n`` being all words of the
    language.  A phrase that occurs only inside one longer phrase is left out.
 
-Hashes only decide which phrases are looked at again, and a false match adds work and no phrase.
+Phrases of up to three words are counted by 64-bit hashes.
 Null texts count as empty, null languages as ``und``, repeated rows count each, and other columns,
 doc_id included, are ignored.  A text of any length is handled whole.
 """
@@ -168,7 +168,10 @@ def _dealt(shard: int, keys: np.ndarray, count: np.ndarray, buckets: int) -> pa.
 
 
 def _frequent(fewest: int):
-    """Keys of one bucket that occur at least ``fewest`` times in all shards, for each shard that has them."""
+    """Keys of one bucket that occur at least ``fewest`` times in all shards, for each shard that has them.
+
+    One of those shards is to ``name`` the key, and gets its total for that.
+    """
     def settle(rows: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(steps.as_py(), np.uint64), dtype=np.uint64) + before
                 for steps, before in zip(rows.column("steps"), rows.column("before").to_numpy().view(np.uint64))]
@@ -177,9 +180,13 @@ def _frequent(fewest: int):
         keys = np.concatenate(keys)
         order, first, size = groups(keys)
         wanted = np.empty(len(keys), bool)
-        wanted[order] = np.repeat(np.add.reduceat(count[order], first, dtype=np.int64) >= fewest, size)
-        told = [part[of].tobytes() for part, of in zip(np.split(keys, ends[:-1]), np.split(wanted, ends[:-1]))]
-        return pa.table({"shard": rows.column("shard"), "told": pa.array(told, pa.binary())})
+        total = np.add.reduceat(count[order], first, dtype=np.int64)
+        wanted[order] = np.repeat(total >= fewest, size)
+        totals = np.zeros(len(keys), np.int64)  # 0 where another shard names the key
+        totals[order[first]] = np.where(total >= fewest, total, 0)
+        told, named, n = ([values[of].tobytes() for values, of in zip(np.split(column, ends[:-1]), np.split(mask, ends[:-1]))]
+                          for column, mask in ((keys, wanted), (keys, totals > 0), (totals, totals > 0)))
+        return pa.table({"shard": rows.column("shard"), **{c: pa.array(v, pa.binary()) for c, v in zip(("told", "named", "n"), (told, named, n))}})
     return settle
 
 
@@ -228,14 +235,20 @@ def _counted(length: int, buckets: int):
 
 
 def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The frequent phrases that the shard was told of, and the longer ones made of them, with their counts in the shard."""
+    """The frequent phrases that the shard is to name, with their totals, and the longer ones made of them, with its own counts."""
     for row in _rows(batches):
         ends = unpack(row["word_ends"], np.int64)
         texts = pa.Array.from_buffers(pa.large_binary(), len(ends), [
             None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(row["word_texts"])])
         langs = pa.array(row["langs"], pa.string())
         lang_of = unpack(row["word_langs"], np.int32)
-        for length, (found, _) in enumerate(_phrases(row, DEPTH), 1):
+        for length, (found, keys) in enumerate(_phrases(row, DEPTH), 1):
+            if length <= len(TOLD):
+                named, totals = (np.frombuffer(b"".join(row[f"{TOLD[length - 1]}_{c}"] or []), t) for c, t in (("named", np.uint64), ("n", np.int64)))
+                by_key = np.argsort(named)
+                here = np.isin(keys, named)
+                count = totals[by_key[np.searchsorted(named[by_key], keys[here])]] if len(named) else totals
+                found = Phrases(found.words[:, here], count, found.first[here])
             phrase = pc.binary_join_element_wise(*(texts.take(pa.array(w - 1)) for w in found.words), pa.scalar(b" ", pa.large_binary()))
             yield pa.RecordBatch.from_arrays(
                 [langs.take(pa.array(lang_of[found.words[0] - 1])), phrase.cast(pa.large_string()).cast(pa.string()),
@@ -245,8 +258,10 @@ def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _told(dealt: DataFrame, fewest: int, name: str) -> DataFrame:
     """For every shard, those of its own keys that occur at least ``fewest`` times over all shards."""
-    frequent = dealt.groupBy("bucket").applyInArrow(_frequent(fewest), "shard long, told binary")
-    return staged(frequent.where(F.octet_length("told") > 0).groupBy("shard").agg(F.collect_list("told").alias(name)), f"frequent_{name}")
+    frequent = dealt.groupBy("bucket").applyInArrow(_frequent(fewest), "shard long, told binary, named binary, n binary")
+    return staged(frequent.where(F.octet_length("told") > 0).groupBy("shard").agg(
+        F.collect_list("told").alias(name), F.collect_list("named").alias(f"{name}_named"), F.collect_list("n").alias(f"{name}_n")),
+        f"frequent_{name}")
 
 
 def _asked(shards: DataFrame, answer: Callable, schema: str, *told: DataFrame) -> DataFrame:
@@ -268,7 +283,8 @@ def frequent_phrases(documents: DataFrame, fewest: int = FEWEST) -> tuple[DataFr
     with _small_batches(documents.sparkSession):
         told = []
         for length, name in enumerate(TOLD, 1):
-            told.append(_told(_asked(transforms, _counted(length, buckets), _DEALT, *told), fewest, name))
+            told.append(_told(_asked(transforms, _counted(length, buckets), _DEALT, *(t.select("shard", n) for t, n in zip(told, TOLD))),
+                              fewest, name))
         listed = _asked(shards.drop("lang_words"), _list_phrases, "lang string, phrase string, size int, n long", *told)
         phrases = staged(listed.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= fewest), "phrases")
     totals = shards.select(F.explode(F.arrays_zip("langs", "lang_words")).alias("x")).groupBy(
