@@ -8,15 +8,15 @@ spaces and tabs, with A-Z in lower case.  A phrase is a run of words inside a pi
    index serves them all.
 2. Counts of words are summed over all shards, and every shard is told which of its own words
    are frequent.  It answers with the counts of its two-word phrases of frequent words, is told in
-   turn which of those are frequent, and so on for three words.  What a shard is told is never more
+   turn which of those are frequent, and so on up to five words.  What a shard is told is never more
    than it holds.
-3. Frequent phrases of up to three words are written out by one shard each, with their totals.  Of
-   the longer ones that consist of them, each shard lists its own, and their counts are summed.  Rare phrases, by far the most, are never shuffled as text.
+3. Every frequent phrase is written out by one shard, with its total.  Rare phrases, by far the most,
+   are never shuffled as text.
 4. The phrases that are frequent are scored: cut in two at its weakest place, a phrase scores
    ``1000 * f(phrase) * n / (f(first part) * f(rest))``, rounded down, ``n`` being all words of the
    language.  A phrase that occurs only inside one longer phrase is left out.
 
-Phrases of up to three words are counted by 64-bit hashes.
+Phrases are counted by 64-bit hashes.
 Null texts count as empty, null languages as ``und``, repeated rows count each, and other columns,
 doc_id included, are ignored.  A text of any length is handled whole.
 """
@@ -51,7 +51,7 @@ _READ[65:91] += 32
 _READ[_BREAKS] = 10
 
 #: What shards are told the frequent ones of, by length.
-TOLD = ("words", "pairs", "triples")
+TOLD = ("words", "pairs", "triples", "fours", "fives")
 
 _INDEX = ("before binary, word_keys binary, word_langs binary, word_texts binary, word_ends binary,"
           " langs array<string>, lang_words array<long>")
@@ -235,7 +235,7 @@ def _counted(length: int, buckets: int):
 
 
 def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The frequent phrases that the shard is to name, with their totals, and the longer ones made of them, with its own counts."""
+    """The frequent phrases that the shard is to name, with their totals."""
     for row in _rows(batches):
         ends = unpack(row["word_ends"], np.int64)
         texts = pa.Array.from_buffers(pa.large_binary(), len(ends), [
@@ -243,17 +243,16 @@ def _list_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         langs = pa.array(row["langs"], pa.string())
         lang_of = unpack(row["word_langs"], np.int32)
         for length, (found, keys) in enumerate(_phrases(row, DEPTH), 1):
-            if length <= len(TOLD):
-                named, totals = (np.frombuffer(b"".join(row[f"{TOLD[length - 1]}_{c}"] or []), t) for c, t in (("named", np.uint64), ("n", np.int64)))
-                by_key = np.argsort(named)
-                here = np.isin(keys, named)
-                count = totals[by_key[np.searchsorted(named[by_key], keys[here])]] if len(named) else totals
-                found = Phrases(found.words[:, here], count, found.first[here])
+            named, totals = (np.frombuffer(b"".join(row[f"{TOLD[length - 1]}_{c}"] or []), t) for c, t in (("named", np.uint64), ("n", np.int64)))
+            by_key = np.argsort(named)
+            here = np.isin(keys, named)
+            total = totals[by_key[np.searchsorted(named[by_key], keys[here])]] if len(named) else totals
+            found = Phrases(found.words[:, here], total, found.first[here])
             phrase = pc.binary_join_element_wise(*(texts.take(pa.array(w - 1)) for w in found.words), pa.scalar(b" ", pa.large_binary()))
             yield pa.RecordBatch.from_arrays(
                 [langs.take(pa.array(lang_of[found.words[0] - 1])), phrase.cast(pa.large_string()).cast(pa.string()),
                  pa.array(np.full(len(phrase), length, np.int32)), pa.array(found.count.astype(np.int64))],
-                names=["lang", "phrase", "size", "n"])
+                names=["lang", "phrase", "size", "f"])
 
 
 def _told(dealt: DataFrame, fewest: int, name: str) -> DataFrame:
@@ -285,8 +284,8 @@ def frequent_phrases(documents: DataFrame, fewest: int = FEWEST) -> tuple[DataFr
         for length, name in enumerate(TOLD, 1):
             told.append(_told(_asked(transforms, _counted(length, buckets), _DEALT, *(t.select("shard", n) for t, n in zip(told, TOLD))),
                               fewest, name))
-        listed = _asked(shards.drop("lang_words"), _list_phrases, "lang string, phrase string, size int, n long", *told)
-        phrases = staged(listed.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f")).where(F.col("f") >= fewest), "phrases")
+        listed = _asked(shards.drop("lang_words"), _list_phrases, "lang string, phrase string, size int, f long", *told)
+        phrases = staged(listed, "phrases")
     totals = shards.select(F.explode(F.arrays_zip("langs", "lang_words")).alias("x")).groupBy(
         F.col("x.langs").alias("lang")).agg(F.sum("x.lang_words").alias("n"))
     return phrases, totals
