@@ -65,8 +65,10 @@ def test_forecast_rows_and_dates(spark):
         (p, day, units) for p, units in ((11, 3), (12, 5)) for day in (2, 3, 4, 5)]
 
 
-def test_backtest_equals_forecast_replayed_per_origin(spark, sf0001):
+@pytest.mark.parametrize("open_days", ["true", "dayofmonth(order_date) between 6 and 27"])
+def test_backtest_equals_forecast_replayed_per_origin(spark, sf0001, open_days):
     store = load_store(spark, sf0001)
+    store = Store(store.products, store.orders.where(open_days), store.items)
     origins = [dt.date(2026, 11, 1), dt.date(2026, 11, 2)]
     bt = {(r.origin_date, r.product_id): r for r in backtest.forecast_backtest(store, origins[0], origins[1]).collect()}
     for d in origins:
