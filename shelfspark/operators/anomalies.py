@@ -6,9 +6,9 @@ scored.  Tests are one-sided and strict (``z > threshold``).
 
 Order-line statistics are a per-product aggregate joined back to the lines, not a
 window: the aggregate combines map-side, so the product that sits on a tenth of all
-lines is reduced in every task before the shuffle.  The join back is salted: every
-product's statistics exist ``SALTS`` times, and its lines are spread over them, so they
-never meet in one task.  The quantity moments are exact integer sums, so the mean and
+lines is reduced in every task before the shuffle.  For the join back, frequent products
+(see ``FREQUENT_SHARE``) have their statistics ``SALTS`` times, and their lines are spread
+over them, so they never meet in one task.  The quantity moments are exact integer sums, so the mean and
 deviation do not depend on partitioning.
 """
 
@@ -30,8 +30,10 @@ HIGH_QUANTITY = "High Quantity Orders"
 NEGATIVE_STOCK = "Negative Stock"
 SALES_SPIKES = "Sales Spikes"
 CATEGORIES = (HIGH_QUANTITY, NEGATIVE_STOCK, SALES_SPIKES)
-#: Parts into which the lines of one product are spread where they meet its statistics.
+#: Parts into which the lines of a frequent product are spread where they meet its statistics.
 SALTS = 32
+#: A product is frequent with more than one in this many of the scored lines, so fewer products than this are.
+FREQUENT_SHARE = 1000
 
 
 def _known(df: DataFrame, store: Store) -> DataFrame:
@@ -54,7 +56,7 @@ def quantity_stats(lines: DataFrame) -> DataFrame:
         F.sum(q.cast("long")).alias("s1"),
         F.sum(q.cast("decimal(20,0)") * q.cast("decimal(20,0)")).alias("s2"))
     mean, std = exact_moments(F.col("n"), F.col("s1"), F.col("s2"))
-    return (sums.where(F.col("n") >= 2).select("product_id", mean.alias("mean_quantity"), std.alias("std_quantity"))
+    return (sums.where(F.col("n") >= 2).select("product_id", "n", mean.alias("mean_quantity"), std.alias("std_quantity"))
             .where(F.col("std_quantity") > 0))
 
 
@@ -62,9 +64,12 @@ def scored_lines(store: Store, as_of, days: int | None = 90) -> DataFrame:
     """Lookback lines of catalog products with their product's quantity z-score."""
     lines = recent_lines_by_id(store, as_of, days)
     stats = _known(quantity_stats(lines), store)
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    salted = lines.withColumn("salt", F.pmod(F.xxhash64("line_id"), F.lit(SALTS)).cast("int"))
-    scored = salted.join(stats.select("*", salts), ["product_id", "salt"]).drop("salt")
+    is_frequent = F.col("n") * FREQUENT_SHARE > stats.agg(F.sum("n")).scalar()
+    frequent = stats.where(is_frequent).select("product_id", F.lit(SALTS).alias("parts"))
+    salted = lines.join(F.broadcast(frequent), "product_id", "left").withColumn(
+        "salt", F.pmod(F.xxhash64("line_id"), F.coalesce("parts", F.lit(1))).cast("int")).drop("parts")
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_frequent, F.lit(SALTS - 1)).otherwise(0))).alias("salt")
+    scored = salted.join(stats.select("*", salts).drop("n"), ["product_id", "salt"]).drop("salt")
     z = (F.col("quantity").cast("double") - F.col("mean_quantity")) / F.col("std_quantity")
     return scored.withColumn("z_score", z)
 
