@@ -15,6 +15,7 @@ to the merge however many of its lines a batch holds.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfspark.functions.numeric import exact_moments, from_micros, line_micros, line_rest
 from shelfspark.functions.text import quantity_detail, revenue_detail
 from shelfspark.operators.anomalies import revenue_moments
-from shelfspark.streaming.arrivals import lines_with_orders
+from shelfspark.streaming.arrivals import lines_and_orders, lines_with_orders
 from shelfspark.streaming.keyed_sums import KeyedSums
 from shelfspark.streaming.sinks import read_batches, write_batch
 
@@ -77,11 +78,13 @@ def start_anomaly_alert_stream(items: DataFrame, orders: DataFrame, out_dir: str
     quantities, days = _quantities(out), _days(out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        alerts = high_quantities(batch, quantities, batch_id, threshold).unionByName(
-            revenue_spikes(batch, days, batch_id, threshold))
+        lines = lines_with_orders(batch, batch_id, f"{out}/arrived").persist(StorageLevel.DISK_ONLY)
+        alerts = high_quantities(lines, quantities, batch_id, threshold).unionByName(
+            revenue_spikes(lines, days, batch_id, threshold))
         write_batch(alerts.select(*ALERT_COLUMNS), f"{out}/alerts", batch_id)
+        lines.unpersist()
 
-    writer = lines_with_orders(items, orders).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = lines_and_orders(items, orders).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "5 minutes"})).start()
 
 

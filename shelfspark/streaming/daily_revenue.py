@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.numeric import from_micros, line_micros, line_rest
 from shelfspark.operators.lines import sale_date
-from shelfspark.streaming.arrivals import lines_with_orders
+from shelfspark.streaming.arrivals import lines_and_orders, lines_with_orders
 from shelfspark.streaming.keyed_sums import KeyedSums
 
 
@@ -29,11 +29,12 @@ def start_daily_revenue_stream(items: DataFrame, orders: DataFrame, out_dir: str
     table = _table(out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.add(batch.groupBy("product_id", sale_date()).agg(
+        lines = lines_with_orders(batch, batch_id, f"{out_dir.rstrip('/')}/arrived")
+        table.add(lines.groupBy("product_id", sale_date()).agg(
             F.sum(F.col("quantity").cast("long")).alias("units_sold"),
             F.sum(line_micros()).alias("revenue_micros"), F.sum(line_rest()).alias("rest")), batch_id)
 
-    writer = lines_with_orders(items, orders).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = lines_and_orders(items, orders).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()
 
 

@@ -1,6 +1,6 @@
-"""A table of sums with one stored row per key, kept up to date by micro-batches.
+"""Tables that micro-batches keep up to date, with rows in buckets.
 
-Rows lie in buckets by their first key, and a batch rewrites only the buckets it touches.  Every
+A batch rewrites only the buckets it touches.  Every
 bucket has two slots: a batch writes the slot that does not hold the newest earlier version, so the
 version before it stays readable until the batch is done, and each write replaces the version before
 that one.  A batch that is replayed after a failure starts from the same earlier version and writes
@@ -9,17 +9,17 @@ the same slot, so nothing is counted twice and the table does not grow with the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-class KeyedSums:
-    """``keys`` and ``sums`` map column names to types; ``sums`` are added up where keys are equal."""
+class BucketedRows:
+    """Keeps all rows added; ``columns`` maps names to types and ``bucket`` gives each row's bucket."""
 
-    def __init__(self, path: str, keys: dict[str, str], sums: dict[str, str], buckets: int = 32):
-        self.path, self.keys, self.sums, self.buckets = path.rstrip("/"), keys, sums, buckets
-        self.columns = [*keys, *sums]
-        self._schema = ", ".join(f"{c} {t}" for c, t in {**keys, **sums, "version": "long", "bucket": "int", "slot": "int"}.items())
+    def __init__(self, path: str, columns: dict[str, str], bucket: Column):
+        self.path, self.columns, self.bucket = path.rstrip("/"), list(columns), bucket.cast("int")
+        self._schema = ", ".join(f"{c} {t}" for c, t in {**columns, "version": "long", "bucket": "int", "slot": "int"}.items())
 
     def _stored(self, spark: SparkSession) -> DataFrame:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -31,25 +31,47 @@ class KeyedSums:
     def _newest(stored: DataFrame) -> DataFrame:
         return stored.groupBy("bucket").agg(F.max("version").alias("version"), F.max_by("slot", "version").alias("slot"))
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        """What to keep of the earlier and the new rows of the touched buckets."""
+        return rows
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table."""
         stored = self._stored(spark)
-        return stored.join(self._newest(stored), ["bucket", "version", "slot"]).select(self.columns)
+        return stored.join(F.broadcast(self._newest(stored)), ["bucket", "version", "slot"]).select(self.columns)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the sums of ``rows`` as batch ``batch_id``; the current rows of all buckets it touched."""
+        """Add ``rows`` as batch ``batch_id``; the current rows of all buckets it touched.
+
+        ``rows`` are computed once, however much work they take.
+        """
         spark = rows.sparkSession
-        first = next(iter(self.keys))
-        new = rows.select(self.columns).withColumn("bucket", F.pmod(F.xxhash64(first), F.lit(self.buckets)).cast("int"))
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-        before = self._stored(spark).where(F.col("bucket").isin(touched) & (F.col("version") < batch_id))
-        newest = self._newest(before)
-        old = before.join(newest, ["bucket", "version", "slot"])
-        together = old.select(*self.columns, "bucket").unionByName(new).groupBy(*self.keys, "bucket").agg(
-            *(F.sum(c).cast(t).alias(c) for c, t in self.sums.items()))
-        slots = newest.select("bucket", (1 - F.col("slot")).alias("slot"))
-        written = together.join(slots, "bucket", "left").select(
-            *self.columns, F.lit(batch_id).cast("long").alias("version"), "bucket", F.coalesce("slot", F.lit(0)).alias("slot"))
-        (written.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "slot").parquet(self.path))
+        new = rows.select(self.columns).withColumn("bucket", self.bucket).persist(StorageLevel.DISK_ONLY)
+        try:
+            touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+            before = self._stored(spark).where(F.col("bucket").isin(touched) & (F.col("version") < batch_id))
+            newest = F.broadcast(self._newest(before))
+            old = before.join(newest, ["bucket", "version", "slot"])
+            together = self._merged(old.select(*self.columns, "bucket").unionByName(new))
+            slots = newest.select("bucket", (1 - F.col("slot")).alias("slot"))
+            written = together.join(F.broadcast(slots), "bucket", "left").select(
+                *self.columns, F.lit(batch_id).cast("long").alias("version"), "bucket", F.coalesce("slot", F.lit(0)).alias("slot"))
+            (written.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket", "slot").parquet(self.path))
+        finally:
+            new.unpersist()
         return self._stored(spark).where(F.col("bucket").isin(touched) & (F.col("version") == batch_id)).select(self.columns)
+
+
+class KeyedSums(BucketedRows):
+    """One stored row per key, in buckets by the first key.
+
+    ``keys`` and ``sums`` map column names to types; ``sums`` are added up where keys are equal.
+    """
+
+    def __init__(self, path: str, keys: dict[str, str], sums: dict[str, str], buckets: int = 32):
+        super().__init__(path, {**keys, **sums}, F.pmod(F.xxhash64(next(iter(keys))), F.lit(buckets)))
+        self.keys, self.sums = keys, sums
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys, "bucket").agg(*(F.sum(c).cast(t).alias(c) for c, t in self.sums.items()))

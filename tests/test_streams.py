@@ -102,6 +102,19 @@ def test_lines_and_orders_that_arrive_while_the_stream_runs(spark):
         query.stop()
 
 
+def test_streams_read_what_arrives_once_and_hold_no_rows_in_memory(spark):
+    src, orders, out = (tempfile.mkdtemp(prefix=f"once-{n}-", dir="/tmp") for n in ("items", "orders", "out"))
+    noon = dt.datetime(2026, 5, 1, 12)
+    spark.createDataFrame([(i, noon, 2.0, "paid", None) for i in range(100)], SHOP_ORDERS).write.mode("append").parquet(orders)
+    spark.createDataFrame([(i, i // 2, i % 5, 1, 2.0) for i in range(200)], ORDER_ITEMS).write.mode("append").parquet(src)
+    for name, start in [("alerts", anomaly_alerts.start_anomaly_alert_stream)]:
+        query = start(read_stream(spark, src, ORDER_ITEMS), read_stream(spark, orders, SHOP_ORDERS), f"{out}/{name}",
+                      f"{out}/{name}/_checkpoint", trigger={"availableNow": True})
+        query.awaitTermination()
+        assert sum(p["numInputRows"] for p in query.recentProgress) == 300
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_keyed_sums_keep_one_row_per_key_and_survive_a_replay(spark):
     table = KeyedSums(tempfile.mkdtemp(prefix="sums-", dir="/tmp") + "/t", {"k": "long", "d": "long"}, {"n": "long"}, 4)
 
