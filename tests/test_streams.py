@@ -107,7 +107,7 @@ def test_streams_read_what_arrives_once_and_hold_no_rows_in_memory(spark):
     noon = dt.datetime(2026, 5, 1, 12)
     spark.createDataFrame([(i, noon, 2.0, "paid", None) for i in range(100)], SHOP_ORDERS).write.mode("append").parquet(orders)
     spark.createDataFrame([(i, i // 2, i % 5, 1, 2.0) for i in range(200)], ORDER_ITEMS).write.mode("append").parquet(src)
-    for name, start in [("alerts", anomaly_alerts.start_anomaly_alert_stream)]:
+    for name, start in (("days", daily_revenue.start_daily_revenue_stream), ("alerts", anomaly_alerts.start_anomaly_alert_stream)):
         query = start(read_stream(spark, src, ORDER_ITEMS), read_stream(spark, orders, SHOP_ORDERS), f"{out}/{name}",
                       f"{out}/{name}/_checkpoint", trigger={"availableNow": True})
         query.awaitTermination()
