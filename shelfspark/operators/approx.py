@@ -16,7 +16,7 @@ def approx_daily_orders(store: Store, rsd: float = 0.01) -> DataFrame:
     carries sketches rather than ids; at ``rsd=0.01`` an estimate is off by more than
     5% with negligible probability, and small days are counted exactly.
     """
-    lines = with_known_product(items_with_orders(store), store)
+    lines = with_known_product(items_with_orders(store), store, whole_history=True)
     return (lines.groupBy(sale_date().alias("sale_date"))
             .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_estimate")))
 
@@ -29,7 +29,7 @@ def approx_top_products(store: Store, share: float = 0.01) -> DataFrame:
     the reported set and estimates meet any error bound.  The total is a scalar
     subquery over the same rows.
     """
-    lines = with_known_product(items_with_orders(store), store).where(F.col("quantity") > 0)
+    lines = with_known_product(items_with_orders(store), store, whole_history=True).where(F.col("quantity") > 0)
     per_product = lines.groupBy("product_id").agg(F.sum(F.col("quantity").cast("long")).alias("units"))
     total = lines.select(F.sum(F.col("quantity").cast("long"))).scalar()
     return (per_product.where(F.col("units").cast("double") >= F.lit(float(share)) * total.cast("double"))

@@ -20,6 +20,10 @@ from shelfspark.sources.store import Store
 
 LINE_COLUMNS = ["line_id", "order_id", "order_date", "customer_name", "status", "product_id",
                 "product_name", "sku", "quantity", "unit_price"]
+#: Parts into which the lines of a best seller are dealt where they meet the catalog.
+PARTS = 32
+#: A best seller has more than one in this many of all order lines.
+FREQUENT_SHARE = 1000
 
 
 def day_filter(orders: DataFrame, day: dt.date | str, column: str = "order_date") -> DataFrame:
@@ -65,9 +69,34 @@ def items_with_orders(store: Store, orders: DataFrame | None = None) -> DataFram
     return i.join(o, "order_id")
 
 
-def with_known_product(lines: DataFrame, store: Store) -> DataFrame:
-    """Keep lines whose product is in the catalog (a semi join: no catalog columns)."""
-    return lines.join(store.products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+def best_sellers(store: Store) -> list[int]:
+    """Products with more than one in ``FREQUENT_SHARE`` of all order lines, so fewer than that many."""
+    lines = store.items.count()
+    sold = store.items.groupBy("product_id").count()
+    return [r.product_id for r in sold.where(F.col("product_id").isNotNull() & (F.col("count") * FREQUENT_SHARE > lines)).collect()]
+
+
+def join_catalog(lines: DataFrame, catalog: DataFrame, frequent: list[int], how: str = "inner") -> DataFrame:
+    """Join single order lines to ``catalog`` by product_id.
+
+    ``frequent`` products stand there once per part, and their lines are dealt over the parts by
+    order, so the lines of a best seller don't have to fit into one task.
+    """
+    is_frequent = F.col("product_id").isin(frequent)
+    part = F.when(is_frequent, F.pmod(F.xxhash64("order_id"), F.lit(PARTS)).cast("int")).otherwise(0)
+    parts = F.explode(F.sequence(F.lit(0), F.when(is_frequent, PARTS - 1).otherwise(0)))
+    return lines.withColumn("_part", part).join(catalog.withColumn("_part", parts), ["product_id", "_part"], how).drop("_part")
+
+
+def with_known_product(lines: DataFrame, store: Store, whole_history: bool = False) -> DataFrame:
+    """Keep lines whose product is in the catalog (a semi join: no catalog columns).
+
+    Over the ``whole_history`` the lines of best sellers are spread over several tasks.
+    """
+    known = store.products.select(F.col("id").alias("product_id"))
+    if whole_history:
+        return join_catalog(lines, known, best_sellers(store), "left_semi")
+    return lines.join(known, "product_id", "left_semi")
 
 
 def attach_products(df: DataFrame, store: Store) -> DataFrame:
@@ -87,7 +116,8 @@ def order_lines(store: Store, orders: DataFrame | None = None) -> DataFrame:
         F.col("id").alias("order_id"), "order_date", "customer_name", "status")
     i = store.items.select(F.col("id").alias("line_id"), "order_id", "product_id", "quantity", "unit_price")
     p = store.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "sku")
-    return i.join(o, "order_id").join(p, "product_id").select(*LINE_COLUMNS)
+    frequent = best_sellers(store) if orders is None else []
+    return join_catalog(i.join(o, "order_id"), p, frequent).select(*LINE_COLUMNS)
 
 
 def order_lines_for_date(store: Store, report_date: dt.date | str) -> DataFrame:

@@ -126,7 +126,7 @@ def revenue_audit(store: Store) -> DataFrame:
     that revenue is cancelled or refunded, and how far the entered totals differ from it.
     Lines are summed per order first, so an order's entered total counts once.
     """
-    lines = with_known_product(store.items, store)
+    lines = with_known_product(store.items, store, whole_history=True)
     per_order = lines.groupBy(F.col("order_id").alias("id")).agg(F.sum(line_micros()).alias("micros"),
                                                                  F.sum(line_rest()).alias("rest"))
     status = F.lower(F.regexp_replace("status", r"(?U)^\s+|\s+$", ""))

@@ -4,8 +4,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfspark.operators import baskets, forecast, sales, stock
+from shelfspark.operators import baskets, forecast, lines, sales, stock
 from shelfspark.sources.feed import feed_products
 from shelfspark.schemas import PRODUCTS
 from tests.builders import daily_series, feed_from_bodies, store_from_lines
@@ -54,3 +55,19 @@ def test_episodes_end_at_the_first_healthy_reading(spark):
     got = stock.low_stock_episodes(feed_products(feed.union(feed))).orderBy("started_at").collect()
     times = [r.fetched_at for r in feed.orderBy("fetched_at").collect()]
     assert [tuple(r) for r in got] == [(7, times[1], times[3], 2, 4), (7, times[4], None, 1, 3)]
+
+
+def test_lines_of_a_best_seller_are_spread_over_tasks(spark):
+    sold = [(i, NOON, 1 if i % 2 else 2 + i, 1, 1.0) for i in range(2000)]
+    store = store_from_lines(spark, sold)
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        got = lines.order_lines(store).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.order_id, r.product_id, r.product_name) for r in got) == [(i, p, f"Product {p}") for i, _, p, *_ in sold]
+    assert len({r.task for r in got if r.product_id == 1}) > 2
