@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from shelfspark.operators.lines import with_known_product
 from shelfspark.sources.store import Store
 
+#: Order lines whose pairs one task forms.
+LINES_PER_TASK = 1 << 19
+
 
 def purchases(store: Store) -> DataFrame:
-    """Distinct order_id and product_id of the lines that sold something (returns and empty lines are none)."""
-    sold = with_known_product(store.items.where(F.col("quantity") > 0).select("order_id", "product_id"), store)
-    return sold.join(store.orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").distinct()
+    """Distinct order_id and product_id of the lines that sold something (returns and empty lines are none).
+
+    Orders are dealt over as many tasks as their lines need, so a task's memory does not grow with the history.
+    """
+    tasks = store.items.count() // LINES_PER_TASK + 1
+    sold = with_known_product(store.items.where(F.col("quantity") > 0).select("order_id", "product_id"), store, whole_history=True)
+    orders = store.orders.select(F.col("id").alias("order_id"))
+    return sold.repartition(tasks, "order_id").join(orders, "order_id", "left_semi").distinct()
 
 
 def bought_together(store: Store) -> DataFrame:

@@ -71,3 +71,10 @@ def test_lines_of_a_best_seller_are_spread_over_tasks(spark):
             spark.conf.set(k, v)
     assert sorted((r.order_id, r.product_id, r.product_name) for r in got) == [(i, p, f"Product {p}") for i, _, p, *_ in sold]
     assert len({r.task for r in got if r.product_id == 1}) > 2
+
+
+def test_baskets_get_more_tasks_with_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 10)
+    store = store_from_lines(spark, [(i // 2, NOON, i % 2, 1, 1.0) for i in range(300)])
+    assert baskets.purchases(store).rdd.getNumPartitions() == 31
+    assert [tuple(r) for r in baskets.bought_together(store).collect()] == [(0, 1, 150, 150, 150, 1.0)]
