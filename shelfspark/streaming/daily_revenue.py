@@ -1,7 +1,8 @@
 """Revenue and units per product and sale day, kept up to date as orders and their lines arrive.
 
 Each micro-batch adds its sums to a table with one row per product and sale date
-(:mod:`shelfspark.streaming.keyed_sums`), so a line for an old date updates that date.  Lines of
+(:mod:`shelfspark.streaming.keyed_sums`), so a line for an old date updates that date.  Buckets go by
+date: a day's lines touch few of them, and a best seller's days are summed in many tasks.  Lines of
 products that the catalog lacks are kept too and show once the product is there.  Money is summed in
 whole micro-units, so totals are exact.
 """
@@ -19,7 +20,7 @@ from shelfspark.streaming.keyed_sums import KeyedSums
 
 
 def _table(out_dir: str) -> KeyedSums:
-    return KeyedSums(f"{out_dir.rstrip('/')}/daily_revenue", {"product_id": "long", "sale_date": "date"},
+    return KeyedSums(f"{out_dir.rstrip('/')}/daily_revenue", {"sale_date": "date", "product_id": "long"},
                      {"units_sold": "long", "revenue_micros": "long", "rest": "double"})
 
 
@@ -30,9 +31,8 @@ def start_daily_revenue_stream(items: DataFrame, orders: DataFrame, out_dir: str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = lines_with_orders(batch, batch_id, f"{out_dir.rstrip('/')}/arrived")
-        table.add(lines.groupBy("product_id", sale_date()).agg(
-            F.sum(F.col("quantity").cast("long")).alias("units_sold"),
-            F.sum(line_micros()).alias("revenue_micros"), F.sum(line_rest()).alias("rest")), batch_id)
+        table.add(lines.select("product_id", sale_date(), F.col("quantity").cast("long").alias("units_sold"),
+                               line_micros().alias("revenue_micros"), line_rest().alias("rest")), batch_id)
 
     writer = lines_and_orders(items, orders).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "1 minute"})).start()

@@ -21,9 +21,12 @@ class BucketedRows:
         self.path, self.columns, self.bucket = path.rstrip("/"), list(columns), bucket.cast("int")
         self._schema = ", ".join(f"{c} {t}" for c, t in {**columns, "version": "long", "bucket": "int", "slot": "int"}.items())
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
+    def _exists(self, spark: SparkSession) -> bool:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        if not self._exists(spark):
             return spark.createDataFrame([], self._schema)
         return spark.read.schema(self._schema).parquet(self.path)
 
@@ -40,24 +43,30 @@ class BucketedRows:
         stored = self._stored(spark)
         return stored.join(F.broadcast(self._newest(stored)), ["bucket", "version", "slot"]).select(self.columns)
 
+    def _write(self, rows: DataFrame, slot: Column, batch_id: int) -> None:
+        rows.select(*self.columns, F.lit(batch_id).cast("long").alias("version"), "bucket", slot.alias("slot")).write.mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "slot").parquet(self.path)
+
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add ``rows`` as batch ``batch_id``; the current rows of all buckets it touched.
 
-        ``rows`` are computed once, however much work they take.
+        ``rows`` are computed once, however much work they take.  They are kept aside only where
+        there are earlier rows to look up, so that a first batch, often all of the past, goes straight to its files.
         """
         spark = rows.sparkSession
-        new = rows.select(self.columns).withColumn("bucket", self.bucket).persist(StorageLevel.DISK_ONLY)
+        new = rows.select(self.columns).withColumn("bucket", self.bucket)
+        if not self._exists(spark):
+            self._write(self._merged(new.repartition("bucket")), F.lit(0), batch_id)
+            return self._stored(spark).select(self.columns)
+        new.persist(StorageLevel.DISK_ONLY)
         try:
             touched = [r.bucket for r in new.select("bucket").distinct().collect()]
             before = self._stored(spark).where(F.col("bucket").isin(touched) & (F.col("version") < batch_id))
             newest = F.broadcast(self._newest(before))
             old = before.join(newest, ["bucket", "version", "slot"])
-            together = self._merged(old.select(*self.columns, "bucket").unionByName(new))
+            together = self._merged(old.select(*self.columns, "bucket").unionByName(new).repartition("bucket"))
             slots = newest.select("bucket", (1 - F.col("slot")).alias("slot"))
-            written = together.join(F.broadcast(slots), "bucket", "left").select(
-                *self.columns, F.lit(batch_id).cast("long").alias("version"), "bucket", F.coalesce("slot", F.lit(0)).alias("slot"))
-            (written.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket", "slot").parquet(self.path))
+            self._write(together.join(F.broadcast(slots), "bucket", "left"), F.coalesce("slot", F.lit(0)), batch_id)
         finally:
             new.unpersist()
         return self._stored(spark).where(F.col("bucket").isin(touched) & (F.col("version") == batch_id)).select(self.columns)

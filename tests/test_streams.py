@@ -130,3 +130,29 @@ def test_keyed_sums_keep_one_row_per_key_and_survive_a_replay(spark):
     assert len(rows) == len({r[:2] for r in rows}) == 61 and sum(r.n for r in rows) == 60 + 55
     stored = spark.read.parquet(table.path)
     assert stored.count() < 2 * len(rows) and stored.select("version").distinct().count() <= 3
+
+
+def test_a_first_batch_is_written_without_being_kept_aside(spark, monkeypatch):
+    table = KeyedSums(tempfile.mkdtemp(prefix="first-", dir="/tmp") + "/t", {"k": "long"}, {"n": "long"}, 4)
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(1) or persist(self, *level))
+    rows = spark.createDataFrame([(1, 2), (1, 3), (None, 4)], "k long, n long")
+    for _ in range(2):  # a replay gives the same
+        assert {tuple(r) for r in table.add(rows, 0).collect()} == {(1, 5), (None, 4)}
+        assert {tuple(r) for r in table.read(spark).collect()} == {(1, 5), (None, 4)}
+        kept.append(0)
+    assert kept == [0, 1, 0]
+
+
+def test_days_of_a_best_seller_are_summed_in_several_buckets(spark):
+    src, orders, out = (tempfile.mkdtemp(prefix=f"seller-{n}-", dir="/tmp") for n in ("items", "orders", "out"))
+    day = dt.datetime(2026, 5, 1, 12)
+    spark.createDataFrame([(i, day + dt.timedelta(days=i % 40), 2.0, "paid", None) for i in range(80)], SHOP_ORDERS).write.mode("append").parquet(orders)
+    spark.createDataFrame([(i, i, 1, 3, 2.0) for i in range(80)], ORDER_ITEMS).write.mode("append").parquet(src)
+    daily_revenue.start_daily_revenue_stream(read_stream(spark, src, ORDER_ITEMS), read_stream(spark, orders, SHOP_ORDERS), out,
+                                             f"{out}/_checkpoint", {"availableNow": True}).awaitTermination()
+    stored = spark.read.parquet(f"{out}/daily_revenue")
+    assert {(r.units_sold, r.revenue_micros) for r in stored.collect()} == {(6, 12_000_000)} and stored.count() == 40
+    assert stored.select("bucket").distinct().count() > 10
