@@ -2,10 +2,12 @@
 
 The most frequent words fall into ``CLASSES - 1`` classes of ``MEMBERS`` words by rank; the last
 class holds all other words.  Given what stands before a token, one softmax yields its class and
-another the word within the class.  Both add up weights of three features: the word before, the
-word before that one with the place between them skipped, and both together.  A feature's weights
-stand in the column its hash picks, and several features may share one.  Weights start at 0, where
-the model equals the frequencies of classes and words.
+another the word within the class.  In the last class a softmax over all words would cost too much,
+so a word is found by halving the class: each bit of its hash is one decision between two halves.
+All add up weights of three features: the word before, the word before that one with the place
+between them skipped, and both together.  A feature's weights stand in the column its hash picks,
+and several features may share one.  Weights start at 0, where the model equals the frequencies of
+classes, halves and words.
 
 Weights are kept column by column of ``COLUMNS``, and blocks of tokens run over them one output at
 a time, so a task needs memory for one block whatever the length of a text.
@@ -22,6 +24,10 @@ from shelfspark.llm.text_arrays import Chunk, mix, words
 
 CLASSES, MEMBERS = 16, 64
 COLUMNS = 1 << 15
+#: Rows of ``COLUMNS`` weights that the decisions between halves share.
+HALVING = 32
+#: How many rows of weights share one row of corrections.
+SHARING = (CLASSES, MEMBERS, *[1] * HALVING)
 #: Tokens handled at once, and blocks whose gradients are added up before weights change.
 BLOCK, BLOCKS_PER_STEP = 1 << 14, 4
 RATE = 0.3
@@ -89,11 +95,76 @@ class _Layer:
         self.gradient[:] = 0
 
 
+class Halves:
+    """Decisions between the halves of a class, one per bit of a word's hash, from the first.
+
+    ``share`` holds how much the words of every group weigh that have their first bits in common.
+    """
+
+    def __init__(self, share: np.ndarray, weights: np.ndarray, seen: np.ndarray):
+        self.bits = len(share).bit_length() - 1
+        self.weights, self.seen = weights.reshape(-1), seen.reshape(-1)
+        self.gradient = np.zeros_like(self.weights)
+        self.shift = np.uint32(33 - len(self.weights).bit_length())
+        #: Per number of bits known, log odds that the next one is set, for every group so far.
+        self.odds = []
+        while len(share) > 1:
+            with np.errstate(divide="ignore", invalid="ignore"):
+                odds = np.log(share[1::2]) - np.log(share[::2])
+            self.odds.insert(0, np.nan_to_num(odds, nan=0).clip(-30, 30).astype(np.float32))
+            share = share[::2] + share[1::2]
+        #: Logarithm of every group's share without context.
+        self.start = np.zeros(1)
+        for odds in self.odds:
+            self.start = np.repeat(self.start, 2) - np.logaddexp(0, np.stack([odds, -odds], 1).reshape(-1))
+
+    def _decisions(self, hashes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Group of every token; per decision and token, the columns, whether the bit is set (1 or -1), and how unlikely that was."""
+        group = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        features = (features >> np.uint64(32)).astype(np.uint32, order="C")
+        columns = np.empty((self.bits, *features.shape), np.int64)
+        sign, against = (np.empty((self.bits, len(group)), np.float32) for _ in range(2))
+        for k, odds in enumerate(self.odds):
+            node = group >> (self.bits - k)
+            places = (features ^ (node + (1 << k)).astype(np.uint32) * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
+            columns[k] = places >> self.shift
+            sign[k] = (group >> (self.bits - 1 - k) & 1) * 2 - 1
+            against[k] = odds.take(node)
+            for column in columns[k]:
+                against[k] += self.weights.take(column)
+        against = np.exp(np.minimum(-sign * against, 80))
+        return group, columns, sign, against
+
+    def gain(self, found: Tokens, at: np.ndarray) -> np.ndarray:
+        """How much context adds to the logarithm of the probabilities of the tokens ``at`` these places."""
+        out = np.empty(len(at))
+        for a in range(0, len(at), BLOCK):
+            some = at[a:a + BLOCK]
+            group, _, _, against = self._decisions(found.hash[some], found.features[:, some])
+            out[a:a + BLOCK] = -np.log1p(against).sum(0, dtype=np.float64) - self.start[group]
+        return out
+
+    def add_gradient(self, hashes: np.ndarray, features: np.ndarray) -> None:
+        _, columns, sign, against = self._decisions(hashes, features)
+        wrong = sign * (against / (1 + against))
+        for feature in range(len(features)):
+            np.add.at(self.gradient, columns[:, feature].reshape(-1), wrong.reshape(-1))
+
+    def step(self) -> None:
+        """Adagrad with one rate per weight."""
+        self.seen += np.square(self.gradient)
+        self.weights += RATE * self.gradient / np.sqrt(1 + self.seen)
+        self.gradient[:] = 0
+
+
 class Maxent:
-    """The model for ``head``, the hashes of the most frequent words, ``counts`` of them, and ``rest``, that of all others."""
+    """The model for ``head``, the hashes of the most frequent words, ``counts`` of them, and ``rest``, that of all others.
+
+    ``share`` divides what others there are into a power of two of groups, by the first bits of their hashes.
+    """
 
-    def __init__(self, head: np.ndarray, counts: np.ndarray, rest: int):
-        self.rest = rest
+    def __init__(self, head: np.ndarray, counts: np.ndarray, rest: int, share: np.ndarray = np.ones(1)):
+        self.rest, self.share = rest, share
         order = np.argsort(head)
         self.head, self.rank = head[order], order
         table = np.zeros((CLASSES - 1) * MEMBERS)
@@ -103,11 +174,15 @@ class Maxent:
             self.in_class = np.maximum(np.log(table.T), -30).astype(np.float32)
             per_class = np.append(table.sum(1), rest)
             self.of_class = np.maximum(np.log(per_class), -30).astype(np.float32)
-        self.weights = np.zeros((CLASSES + MEMBERS, COLUMNS), np.float32)
-        self.seen = np.zeros((2, COLUMNS), np.float32)
+        self.weights = np.zeros((sum(SHARING), COLUMNS), np.float32)
+        self.seen = np.zeros((len(SHARING), COLUMNS), np.float32)
 
     def _layers(self) -> tuple[_Layer, _Layer]:
-        return (_Layer(self.weights[:CLASSES], self.seen[0]), _Layer(self.weights[CLASSES:], self.seen[1]))
+        return (_Layer(self.weights[:CLASSES], self.seen[0]), _Layer(self.weights[CLASSES:CLASSES + MEMBERS], self.seen[1]))
+
+    def halves(self) -> Halves:
+        """The decisions within the last class, on the weights of this model."""
+        return Halves(self.share, self.weights[CLASSES + MEMBERS:], self.seen[2:])
 
     def _targets(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class and place in it of every token."""
@@ -129,18 +204,20 @@ class Maxent:
 
     def train(self, texts: Iterator[Tokens]) -> None:
         """One pass over ``texts``, changing weights as it goes."""
-        layers = self._layers()
+        layers, halves = self._layers(), self.halves()
         waiting = 0
         for found in texts:
-            for _, of, member, _, columns, inner_columns, start in self._blocks(found):
+            for place, of, member, _, columns, inner_columns, start in self._blocks(found):
                 layers[0].add_gradient(columns, layers[0].log_odds(columns, self.of_class), of)
                 layers[1].add_gradient(inner_columns, layers[1].log_odds(inner_columns, start), member)
+                others = place.start + np.flatnonzero(of == CLASSES - 1)
+                halves.add_gradient(found.hash[others], found.features[:, others])
                 waiting += 1
                 if waiting == BLOCKS_PER_STEP:
                     waiting = 0
-                    for layer in layers:
+                    for layer in (*layers, halves):
                         layer.step()
-        for layer in layers:
+        for layer in (*layers, halves):
             layer.step()
 
     def log_probabilities(self, found: Tokens) -> tuple[np.ndarray, np.ndarray]:

@@ -85,3 +85,20 @@ def test_untrained_model_equals_frequencies():
     [found] = [tokens(c) for c in chunks(pa.array(["one two"]))]
     logs, rest = model.log_probabilities(found._replace(hash=np.array([5, 9, 77], np.uint64)))
     assert np.exp(logs) == pytest.approx([0.3, 0.05, 0.5], abs=1e-5) and rest.tolist() == [False, False, True]
+
+
+def test_context_tells_rare_words_apart(make_documents, monkeypatch):
+    """Made-up pairs of words, each too rare for a place among the most frequent ones."""
+    monkeypatch.setattr(text_likelihood, "HELD_WORDS", 2000)  # the counts of some words are joined
+    rng = random.Random(11)
+
+    def pairs(n):
+        return " ".join(f"first{k} second{k}" for k in (rng.randrange(1500) for _ in range(n)))
+
+    frequent = " ".join(f"frequent{k}" for k in range(960))
+    learned = learn(make_documents([(i, " ".join([pairs(3000), *[frequent] * 5])) for i in range(60)]))
+    tried = range(0, 1500, 5)
+    rows = [(k, f"first{k} second{k}") for k in tried] + [(k + 10_000, f"first{k} second{(k + 700) % 1500}") for k in tried]
+    score = {r.doc_id: r.score for r in text_scores(make_documents(rows), learned).collect()}
+    gain = sum(score[k] - score[k + 10_000] for k in tried) / len(tried)
+    assert gain > 0.5, gain
