@@ -28,8 +28,10 @@ COLUMNS = 1 << 15
 HALVING = 32
 #: How many rows of weights share one row of corrections.
 SHARING = (CLASSES, MEMBERS, *[1] * HALVING)
-#: Tokens handled at once, and blocks whose gradients are added up before weights change.
+#: Tokens learned from at once, and blocks whose gradients are added up before weights change.
 BLOCK, BLOCKS_PER_STEP = 1 << 14, 4
+#: Tokens scored at once; their odds fit into a core's cache.
+SCORED_BLOCK = 1 << 13
 RATE = 0.3
 
 #: Stands for the end of a text among word hashes.
@@ -63,35 +65,76 @@ def tokens(chunk: Chunk) -> Tokens:
     return Tokens(out, row, features)
 
 
+class Places:
+    """Finds hashes among sorted distinct ones, starting from the place where their first bits begin."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        bits = len(keys).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of every hash, and whether it is there at all."""
+        if not len(self.keys):
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+        last = len(self.keys) - 1
+        at = np.minimum(self.first.take((hashes >> self.shift).astype(np.int64)), last)
+        later = np.flatnonzero((self.keys.take(at) < hashes) & (at < last))
+        while len(later):
+            at[later] += 1
+            place = at[later]
+            later = later[(self.keys.take(place) < hashes[later]) & (place < last)]
+        return at, self.keys.take(at) == hashes
+
+
+def _zeros(weights: np.ndarray) -> np.ndarray:
+    """Room for the gradient of ``weights``.
+
+    ``zeros_like`` would take over the type object of weights that were sent to this process.  It equals
+    float32 but is another object, and with it ``ufunc.at`` converts every value, at many times the cost.
+    """
+    return np.zeros(weights.shape, np.float32)
+
+
 class _Layer:
     """Weights of one softmax: ``weights[k, c]`` adds to output ``k`` where column ``c`` is on."""
 
     def __init__(self, weights: np.ndarray, seen: np.ndarray):
         self.weights, self.seen = weights, seen
-        self.gradient = np.zeros_like(weights)
+        self.gradient = _zeros(weights)
 
-    def log_odds(self, columns: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Per output (rows) and token, the logarithm of its probability."""
+    def _odds(self, columns: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Per output (rows) and token, log odds against the likeliest output."""
         x = np.empty((len(self.weights), columns.shape[1]), np.float32)
-        for k, weights in enumerate(self.weights):
-            x[k] = start[k]
+        part = np.empty(columns.shape[1], np.float32)
+        for values, weights, first in zip(x, self.weights, start):
+            values[:] = first
             for column in columns:
-                x[k] += weights.take(column)
+                values += weights.take(column, out=part, mode="clip")
         x -= x.max(0)
-        x -= np.log(np.exp(x).sum(0))
         return x
 
-    def add_gradient(self, columns: np.ndarray, log_odds: np.ndarray, target: np.ndarray) -> None:
-        wrong = np.exp(log_odds)
+    def log_probability(self, columns: np.ndarray, start: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Per token, the logarithm of the probability of its output ``target``."""
+        x = self._odds(columns, start)
+        found = x[target, np.arange(len(target))]
+        return found - np.log(np.exp(x, out=x).sum(0))
+
+    def add_gradient(self, columns: np.ndarray, start: np.ndarray, target: np.ndarray) -> None:
+        wrong = self._odds(columns, start)
+        np.exp(wrong, out=wrong)
+        wrong /= wrong.sum(0)
         wrong[target, np.arange(len(target))] -= 1
-        flat = columns.reshape(-1)
-        for k, values in enumerate(wrong):
-            self.gradient[k] -= np.bincount(flat, np.tile(values, len(columns)), COLUMNS)
+        for gradient, values in zip(self.gradient, wrong):
+            for column in columns:
+                np.subtract.at(gradient, column, values)
 
     def step(self) -> None:
         """Adagrad with one rate per column."""
-        self.seen += np.square(self.gradient).mean(0)
-        self.weights += RATE * self.gradient / np.sqrt(1 + self.seen)
+        self.seen += np.einsum("kc,kc->c", self.gradient, self.gradient) / len(self.gradient)
+        self.gradient *= RATE / np.sqrt(1 + self.seen)
+        self.weights += self.gradient
         self.gradient[:] = 0
 
 
@@ -104,7 +147,7 @@ class Halves:
     def __init__(self, share: np.ndarray, weights: np.ndarray, seen: np.ndarray):
         self.bits = len(share).bit_length() - 1
         self.weights, self.seen = weights.reshape(-1), seen.reshape(-1)
-        self.gradient = np.zeros_like(self.weights)
+        self.gradient = _zeros(self.weights)
         self.shift = np.uint32(33 - len(self.weights).bit_length())
         #: Per number of bits known, log odds that the next one is set, for every group so far.
         self.odds = []
@@ -138,10 +181,10 @@ class Halves:
     def gain(self, found: Tokens, at: np.ndarray) -> np.ndarray:
         """How much context adds to the logarithm of the probabilities of the tokens ``at`` these places."""
         out = np.empty(len(at))
-        for a in range(0, len(at), BLOCK):
-            some = at[a:a + BLOCK]
+        for a in range(0, len(at), SCORED_BLOCK):
+            some = at[a:a + SCORED_BLOCK]
             group, _, _, against = self._decisions(found.hash[some], found.features[:, some])
-            out[a:a + BLOCK] = -np.log1p(against).sum(0, dtype=np.float64) - self.start[group]
+            out[a:a + SCORED_BLOCK] = -np.log1p(against).sum(0, dtype=np.float64) - self.start[group]
         return out
 
     def add_gradient(self, hashes: np.ndarray, features: np.ndarray) -> None:
@@ -166,7 +209,7 @@ class Maxent:
     def __init__(self, head: np.ndarray, counts: np.ndarray, rest: int, share: np.ndarray = np.ones(1)):
         self.rest, self.share = rest, share
         order = np.argsort(head)
-        self.head, self.rank = head[order], order
+        self.head, self.rank = Places(head[order]), order
         table = np.zeros((CLASSES - 1) * MEMBERS)
         table[:len(counts)] = counts
         table = table.reshape(CLASSES - 1, MEMBERS)
@@ -187,19 +230,17 @@ class Maxent:
     def _targets(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Class and place in it of every token."""
         rank = np.full(len(hashes), (CLASSES - 1) * MEMBERS)
-        if len(self.head):
-            at = np.minimum(np.searchsorted(self.head, hashes), len(self.head) - 1)
-            found = self.head[at] == hashes
-            rank[found] = self.rank[at[found]]
+        at, found = self.head.find(hashes)
+        rank[found] = self.rank[at[found]]
         return rank // MEMBERS, rank % MEMBERS
 
-    def _blocks(self, found: Tokens) -> Iterator[tuple]:
-        for a in range(0, len(found.hash), BLOCK):
-            features = found.features[:, a:a + BLOCK]
-            of, member = self._targets(found.hash[a:a + BLOCK])
+    def _blocks(self, found: Tokens, size: int) -> Iterator[tuple]:
+        for a in range(0, len(found.hash), size):
+            features = found.features[:, a:a + size]
+            of, member = self._targets(found.hash[a:a + size])
             common = np.flatnonzero(of < CLASSES - 1)
             inner = mix(features[:, common] + of[common].astype(np.uint64) * _SEEDS[0])
-            yield (slice(a, a + BLOCK), of, member[common], common, (features % np.uint64(COLUMNS)).astype(np.int64),
+            yield (slice(a, a + size), of, member[common], common, (features % np.uint64(COLUMNS)).astype(np.int64),
                    (inner % np.uint64(COLUMNS)).astype(np.int64), self.in_class[:, of[common]])
 
     def train(self, texts: Iterator[Tokens]) -> None:
@@ -207,9 +248,9 @@ class Maxent:
         layers, halves = self._layers(), self.halves()
         waiting = 0
         for found in texts:
-            for place, of, member, _, columns, inner_columns, start in self._blocks(found):
-                layers[0].add_gradient(columns, layers[0].log_odds(columns, self.of_class), of)
-                layers[1].add_gradient(inner_columns, layers[1].log_odds(inner_columns, start), member)
+            for place, of, member, _, columns, inner_columns, start in self._blocks(found, BLOCK):
+                layers[0].add_gradient(columns, self.of_class, of)
+                layers[1].add_gradient(inner_columns, start, member)
                 others = place.start + np.flatnonzero(of == CLASSES - 1)
                 halves.add_gradient(found.hash[others], found.features[:, others])
                 waiting += 1
@@ -225,9 +266,9 @@ class Maxent:
         layers = self._layers()
         out = np.empty(len(found.hash))
         rest = np.ones(len(out), bool)
-        for place, of, member, common, columns, inner_columns, start in self._blocks(found):
-            values = layers[0].log_odds(columns, self.of_class)[of, np.arange(len(of))].astype(np.float64)
-            values[common] += layers[1].log_odds(inner_columns, start)[member, np.arange(len(member))]
+        for place, of, member, common, columns, inner_columns, start in self._blocks(found, SCORED_BLOCK):
+            values = layers[0].log_probability(columns, self.of_class, of).astype(np.float64)
+            values[common] += layers[1].log_probability(inner_columns, start, member)
             out[place] = values
             rest[place][common] = False
         return out, rest

@@ -6,7 +6,8 @@ Tokens are words, A-Z in lower case, and one end after every text.
 2. A maximum-entropy model (:mod:`shelfspark.llm.maxent`) is trained in rounds.  Every round takes
    other training texts, so that all are used once.  Each task starts from the weights of the
    last round, learns from its own texts, and reports how each column of weights moved; columns
-   take the mean move, weighted by how much the tasks had to correct there.
+   take the mean move, weighted by how much the tasks had to correct there.  Small partitions share a
+   task, since every task's report is as large as the model.
 3. Every text is scored in one pass.  Words outside the model's most frequent ones share their class's
    probability in proportion to their count plus one, with one further share for all unknown words,
    and what stands before a word shifts these shares between groups of words with equal first
@@ -31,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.maxent import CLASSES, COLUMNS, MEMBERS, SHARING, Maxent, Tokens, tokens
+from shelfspark.llm.maxent import CLASSES, COLUMNS, MEMBERS, SHARING, Maxent, Places, Tokens, tokens
 from shelfspark.llm.staging import staged
 from shelfspark.llm.text_arrays import chunks, doc_texts
 
@@ -41,7 +42,14 @@ HELD_WORDS = 1 << 18
 #: Bits of a word's hash that context tells apart; up to about 2 ** GROUP_BITS words most groups hold one or two.
 GROUP_BITS = 18
 #: Tokens that a task counts before it hands on their sums.
-COUNTED_TOKENS = 4 << 20
+COUNTED_TOKENS = 1 << 20
+#: Bytes of text handled at once, since every token takes some hundred bytes then; a longer text is handled whole.
+TEXT_BYTES = 1 << 19
+
+#: Tokens that a task learns from, at least, before it reports; a report has the same size after any number of them.
+LEARNED_TOKENS = 1 << 20
+#: Most reports on equal columns that one task puts together in the end.
+_AT_ONCE = 16
 
 #: Columns of weights in one row of a report.
 _PART = 1024
@@ -61,7 +69,7 @@ class Learned(NamedTuple):
 
 def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
     for batch in batches:
-        for chunk in chunks(batch.column("text")):
+        for chunk in chunks(batch.column("text"), TEXT_BYTES):
             yield tokens(chunk)
 
 
@@ -151,10 +159,13 @@ def learn(training: DataFrame) -> Learned:
     # All other words weigh their count plus one, and one more stands for unknown words.
     rest = int(total - n[:head].sum() + distinct - len(n[:head]) + 1)
     maxent = Maxent(keys[:head], n[:head], rest, _group_shares(counts, keys[:head], n[:head]))
+    tasks = max(1, total // (ROUNDS * LEARNED_TOKENS))
     for r in range(ROUNDS if total else 0):
         part = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(ROUNDS)) == r)
-        reports = part.mapInArrow(_training(maxent), _REPORT).withColumn("spread", F.spark_partition_id() % 16)
-        reports = reports.repartition("part", "spread").drop("spread").mapInArrow(_together, _REPORT)
+        reports = part.coalesce(tasks).mapInArrow(_training(maxent), _REPORT)
+        if tasks > _AT_ONCE:
+            reports = reports.withColumn("spread", F.spark_partition_id() % _AT_ONCE)
+            reports = reports.repartition("part", "spread").drop("spread").mapInArrow(_together, _REPORT)
         for row in staged(reports.repartition("part").mapInArrow(_together, _REPORT), "model_moves").toLocalIterator():
             columns = slice(row.part * _PART, (row.part + 1) * _PART)
             maxent.weights[:, columns] += np.frombuffer(row.moved, np.float16).reshape(-1, _PART)
@@ -166,17 +177,14 @@ def learn(training: DataFrame) -> Learned:
 def _scored(maxent: Maxent, keys: np.ndarray, held: np.ndarray):
     """Sums over the tokens whose counts are at hand, and the other words of every text with their frequencies."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        halves = maxent.halves()
+        halves, places = maxent.halves(), Places(keys)
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), TEXT_BYTES):
                 found = tokens(chunk)
                 n = len(chunk.offsets) - 1
-                known = np.zeros(len(found.hash), bool)
+                at, known = places.find(found.hash)
                 count = np.zeros(len(found.hash))
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, found.hash), len(keys) - 1)
-                    known = keys[at] == found.hash
-                    count[known] = held[at[known]]
+                count[known] = held[at[known]]
                 logs, rest = maxent.log_probabilities(found)
                 counted = np.log10(count + 1)
                 # What context adds holds for words of the training texts; the others' are told apart later.

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -10,7 +11,8 @@ import pyarrow as pa
 import pytest
 
 from shelfspark.llm import text_likelihood
-from shelfspark.llm.maxent import Maxent, tokens
+from shelfspark.llm.maxent import Maxent, Places, tokens
+from shelfspark.llm.staging import staged
 from shelfspark.llm.text_arrays import chunks
 from shelfspark.llm.text_likelihood import learn, text_scores
 
@@ -102,3 +104,37 @@ def test_context_tells_rare_words_apart(make_documents, monkeypatch):
     score = {r.doc_id: r.score for r in text_scores(make_documents(rows), learned).collect()}
     gain = sum(score[k] - score[k + 10_000] for k in tried) / len(tried)
     assert gain > 0.5, gain
+
+
+def test_a_model_sent_to_another_process_learns_without_conversions():
+    model = pickle.loads(pickle.dumps(Maxent(np.array([5, 3, 9], np.uint64), np.array([6, 3, 1]), 10, np.ones(4))))
+    for part in (*model._layers(), model.halves()):
+        assert part.gradient.dtype is np.dtype(np.float32)
+
+
+@pytest.mark.parametrize("least, most_reports", [(1 << 20, 1), (50, 40)])
+def test_small_partitions_share_a_report(make_documents, monkeypatch, least, most_reports):
+    reports = []
+
+    def kept(df, purpose):
+        table = staged(df, purpose)
+        if purpose == "model_moves":
+            reports.append(max(r.tasks for r in table.select("tasks").collect()))
+        return table
+
+    monkeypatch.setattr(text_likelihood, "staged", kept)
+    monkeypatch.setattr(text_likelihood, "LEARNED_TOKENS", least, raising=False)
+    rng = random.Random(12)
+    learn(make_documents([(i, chained(rng, 20)) for i in range(400)]).repartition(40))
+    assert len(reports) == text_likelihood.ROUNDS
+    assert all(most_reports // 2 <= n <= most_reports for n in reports), reports
+
+
+def test_places_equal_a_plain_search():
+    rng = np.random.default_rng(13)
+    crowded = np.arange(500, 900, 3, dtype=np.uint64)  # equal first bits
+    for keys in (crowded[:0], crowded[:1], np.unique(np.concatenate([crowded, rng.integers(0, 1 << 64, 300, np.uint64)]))):
+        tried = np.concatenate([keys, crowded + np.uint64(1), rng.integers(0, 1 << 64, 200, np.uint64), np.array([0, (1 << 64) - 1], np.uint64)])
+        at, found = Places(keys).find(tried)
+        assert found.tolist() == np.isin(tried, keys).tolist()
+        assert (keys[at[found]] == tried[found]).all()
